@@ -102,6 +102,27 @@ def _truncate(x: Column) -> Column:
     return x.try_cast("int")
 
 
+@dataclass(frozen=True)
+class CellShape:
+    """Row-major addressing of an n_rows x n_cols array of cells (i, j)."""
+
+    n_rows: int
+    n_cols: int
+
+    @property
+    def n_cells(self) -> int:
+        return self.n_rows * self.n_cols
+
+    def position(self, i: Column | str, j: Column | str) -> Column:
+        return _col(i) * F.lit(self.n_cols) + _col(j)
+
+    def i_of(self, pos: Column | str) -> Column:
+        return (_col(pos) / F.lit(self.n_cols)).cast("int")
+
+    def j_of(self, pos: Column | str) -> Column:
+        return (_col(pos) % F.lit(self.n_cols)).cast("int")
+
+
 @dataclass(frozen=True)
 class EqualWidthBins:
     """n x n equal-width bins over a coordinate box, top edge included in the last bin.
@@ -131,6 +152,10 @@ class EqualWidthBins:
     def bin_lon(self, x: Column | str) -> Column:
         return _edge_bin(_col(x), self.lon_lo, self.lon_hi, self.lon_step, self.n)
 
+    @property
+    def shape(self) -> CellShape:
+        return CellShape(self.n, self.n)
+
     def lat_center(self, a: Column | str) -> Column:
         return F.lit(self.lat_lo) + _col(a) * F.lit(self.lat_step) + F.lit(self.lat_step / 2)
 

@@ -49,7 +49,10 @@ def car_cell_visits(
     Re-delivered copies of a line collapse here, so the input needs no
     separate line dedup.
     """
-    return service_pings(lines, grid, hours).select("day", "hour", "car_id", "qi", "qj").distinct()
+    visit = ["day", "hour", "car_id", "qi", "qj"]
+    # dropDuplicates rather than distinct: the same plan then also runs on a
+    # stream, where it keeps the visits seen so far as state.
+    return service_pings(lines, grid, hours).select(*visit).dropDuplicates(visit)
 
 
 def density_from_visits(visits: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
