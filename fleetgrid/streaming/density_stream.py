@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.frames import slot_spine
 from fleetgrid.sources import store
-from fleetgrid.sources.tables import FLEET_SCHEMAS, FLEETS, table_path
+from fleetgrid.sources.tables import FLEET_SCHEMAS
 from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
 KEY = ["day", "hour", "i", "j"]
@@ -86,12 +86,23 @@ def start_density_stream(
     return writer.start()
 
 
-def stream_hourly_density(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Consume both fleets' line tables as streams to the end and return the resulting density store."""
+def stream_hourly_density(
+    spark: SparkSession,
+    landing: dict[str, str],
+    out_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume each fleet's landing folder of line files to the end; return the resulting density store.
+
+    ``landing`` maps a fleet name to the folder its line files arrive in.
+    Running again with the same ``out_path`` resumes from the checkpoint and
+    reads only files that arrived since.
+    """
     out_path = out_path or output_dir(spark, "density_stream")
-    streams = [line_stream(spark, table_path(tables_dir, f"gps_{fleet}"), fleet) for fleet in FLEETS]
-    lines = streams[0].unionByName(streams[1])
+    streams = [line_stream(spark, path, fleet, max_files_per_trigger) for fleet, path in landing.items()]
+    lines = streams[0]
+    for s in streams[1:]:
+        lines = lines.unionByName(s)
     query = start_density_stream(lines, f"{out_path}/store", f"{out_path}/checkpoint")
     query.awaitTermination()
     return store.read_density(spark, f"{out_path}/store")
-
