@@ -51,6 +51,11 @@ def sf0001() -> str:
     return tables_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def tables_dir_of():
+    return tables_dir
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return tables_dir("odd")
