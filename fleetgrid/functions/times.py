@@ -32,13 +32,12 @@ def parse_ping_time(text: Column | str, trim: bool = False) -> Column:
     s = _col(text)
     if trim:
         s = F.trim(s)
-    parts = [F.regexp_extract(s, PING_TIME_PATTERN, k) for k in range(1, 7)]
-    matched = s.rlike(PING_TIME_PATTERN)
-    y, mo, d, h, mi, sec = (p.cast("int") for p in parts)
-    # make_timestamp rolls second 60 over into the next minute; a clock
-    # reading of :60 is not a valid time here.
-    stamp = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
-    return F.when(matched & (sec <= 59), stamp)
+    # The text is read as a wall-clock time at UTC (an explicit +0000 offset,
+    # so the session time zone plays no part) and moved onto the NTZ epoch.
+    # The parser rejects impossible dates, hour 24 and second 60 by itself.
+    at_utc = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("y-M-d H:m:s Z"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(s.rlike(PING_TIME_PATTERN), F.timestamp_add("SECOND", F.unix_seconds(at_utc), epoch))
 
 
 def file_day_of(source_file: Column | str) -> Column:
