@@ -265,12 +265,20 @@ def write_forecast_csv(rows: DataFrame, path: str) -> None:
     The forecast holds areas x horizon slots rows, fixed by its parameters,
     so one ordered output file is written by a single task.
     """
-    rows.orderBy("day", "hour", "area_id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    # Text passes through unchanged: Spark's CSV writer trims white space unless told not to.
+    (
+        rows.orderBy("day", "hour", "area_id").coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_forecast_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read forecast CSV files written by :func:`write_forecast_csv`."""
-    return spark.read.schema(FORECAST_SCHEMA).option("header", True).csv(paths)
+    return spark.read.schema(FORECAST_SCHEMA).option("header", True).option("multiLine", True).csv(paths)
 
 
 def forecast_regions_export(
