@@ -67,7 +67,10 @@ def ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) ->
     pings = distinct.where(F.col("status") == "kept").select(
         "fleet", "source_file", "line_no", "file_day", "car_id", F.col("ts").alias("date_time"), "lat", "lon", "speed"
     )
-    (pings.repartition("file_day").sortWithinPartitions("source_file", "line_no")
+    # The line dedup has already spread rows evenly by line key; writing from
+    # those partitions keeps every task bounded even when one day holds most
+    # lines.  Sorting by day first lets each task write one day at a time.
+    (pings.sortWithinPartitions("file_day", "source_file", "line_no")
      .write.mode("overwrite").partitionBy("file_day").parquet(f"{out_path}/pings"))
     counts = {**read_obs.get, **class_obs.get}
     # Quarantined lines are few; they are read again with the fix filter pushed down.

@@ -9,8 +9,9 @@ slots x area cells, not with the grid or the pings.
 
 ``score_frame_realism`` trains a small multilayer perceptron that tells real
 stored frames from synthetic frames drawn cell by cell from history (which
-lose the correlation between cells), and scores every frame's probability of
-being real on a held-out split.  ``logit_loss`` summarises those scores as
+lose the correlation between cells), on frame-level statistics that measure
+that correlation, and scores every frame's probability of being real, with
+a held-out split.  ``logit_loss`` summarises those scores as
 sigmoid cross-entropy terms.
 """
 
@@ -18,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,20 +113,49 @@ def _synthetic_frames(inp: ForecastInputs, n_samples: int, seed: int) -> DataFra
     )
 
 
+def frame_statistics(values, grid=DEFAULT_GRID) -> list:
+    """Frame-level statistics of a packed frame column, as named columns.
+
+    A synthetic frame keeps each cell's distribution but draws cells from
+    different slots, so what differs is how cells move together: the total,
+    the number of busy cells, the peak, the energy, and the products of
+    horizontally and vertically adjacent cells.
+    """
+    n, cols = grid.n_cells, grid.n_cols
+    col = F.col(values)
+
+    def total(arr):
+        return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
+
+    left, right = F.slice(col, 1, n - 1), F.slice(col, 2, n - 1)
+    up, down = F.slice(col, 1, n - cols), F.slice(col, cols + 1, n - cols)
+    return [
+        total(col).alias("total"),
+        F.size(F.filter(col, lambda v: v > 0)).cast("double").alias("busy_cells"),
+        F.array_max(col).alias("peak"),
+        total(F.transform(col, lambda v: v * v)).alias("energy"),
+        total(F.zip_with(left, right, lambda a, b: a * b)).alias("row_pairs"),
+        total(F.zip_with(up, down, lambda a, b: a * b)).alias("column_pairs"),
+    ]
+
+
+STAT_NAMES = ["total", "busy_cells", "peak", "energy", "row_pairs", "column_pairs"]
+
+
 def frame_realism_scores(
     spark: SparkSession,
     tables_dir: str,
-    hidden: int = 16,
-    max_iter: int = 100,
+    hidden: int = 8,
+    max_iter: int = 200,
     holdout: float = 0.3,
     seed: int = 0,
-    scale: float = 100.0,
 ) -> DataFrame:
     """(is_real, day, hour, sample, split, p_real, logit) for every real and synthetic frame.
 
     Synthetic frames are as many as real ones.  Frames are split by a hash of
-    their key; the classifier is fitted on the 'train' split only.  ``logit``
-    is the log-odds of being real, from the output layer.
+    their key; the pipeline (statistics, standardisation, a multilayer
+    perceptron) is fitted on the 'train' split only.  ``logit`` is the
+    log-odds of being real, from the output layer.
     """
     inp = ForecastInputs.load(spark, tables_dir, with_weather_log=False)
     n_real = inp.stored_slots().count()
@@ -136,14 +166,16 @@ def frame_realism_scores(
                       F.coalesce(F.col("sample").cast("string"), F.lit("")))
     split = F.when(hashed_uniform(key) < F.lit(holdout), "holdout").otherwise("train")
     data = frames.select(
-        "is_real", "day", "hour", "sample", split.alias("split"),
-        array_to_vector(F.transform("values", lambda v: v / F.lit(scale))).alias("features"),
+        "is_real", "day", "hour", "sample", split.alias("split"), *frame_statistics("values"),
         F.col("is_real").cast("double").alias("label"),
     ).checkpoint()
-    mlp = MultilayerPerceptronClassifier(
-        layers=[DEFAULT_GRID.n_cells, hidden, 2], maxIter=max_iter, seed=seed, labelCol="label", featuresCol="features"
-    )
-    model = mlp.fit(data.where(F.col("split") == "train"))
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=STAT_NAMES, outputCol="stats"),
+        StandardScaler(inputCol="stats", outputCol="features", withMean=True, withStd=True),
+        MultilayerPerceptronClassifier(layers=[len(STAT_NAMES), hidden, 2], maxIter=max_iter, seed=seed,
+                                       labelCol="label", featuresCol="features"),
+    ])
+    model = pipeline.fit(data.where(F.col("split") == "train"))
     raw = vector_to_array(F.col("rawPrediction"))
     prob = vector_to_array(F.col("probability"))
     return model.transform(data).select(
