@@ -39,5 +39,5 @@ def is_dry(condition: Column | str, strict: bool = False) -> Column:
 
 
 def is_rain(condition: Column | str) -> Column:
-    """1 when the condition text contains the rain character, else 0 (null text gives null)."""
-    return _col(condition).contains(RAIN_CHAR).cast("int")
+    """1 when the condition text contains the rain character, else 0 (null text included)."""
+    return F.coalesce(_col(condition).contains(RAIN_CHAR), F.lit(False)).cast("int")

@@ -71,8 +71,8 @@ def weather_gaps(spark: SparkSession, tables_dir: str, ahead_days: int = 14) ->
     ahead = last.select(F.explode(day_sequence(F.date_add("last", 1), F.date_add("last", ahead_days))).alias("day"))
     days = file_day.unionByName(ahead).distinct()
     codes = day_codes(read_table(spark, tables_dir, "weather_log")).withColumnRenamed("date", "day")
-    joined = days.join(codes, "day", "left")
-    reason = F.when(F.col("weather_condition").isNull(), "missing").when(F.col("is_dry").isNull(), "unknown_term")
+    joined = days.join(codes.withColumn("logged", F.lit(True)), "day", "left")
+    reason = F.when(F.col("logged").isNull(), "missing").when(F.col("is_dry").isNull(), "unknown_term")
     return joined.select("day", reason.alias("reason"), F.col("weather_condition").alias("condition")).where(
         F.col("reason").isNotNull()
     )
