@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from fleetgrid.sources.workspace import ensure_checkpoint_dir
 
 QUANTILES = (0.25, 0.5, 0.75)
 
@@ -25,13 +28,85 @@ def to_long(df: DataFrame, keys: Sequence[str], entries: Sequence[tuple[Column,
     return long.select(*keys, "kv.stage", "kv.column_name", F.when(~F.isnan(value), value).alias("value"))
 
 
+def exact_quantiles(
+    values: DataFrame,
+    group: Sequence[str],
+    quantiles: Sequence[float] = QUANTILES,
+    buckets: int = 1024,
+    small: int = 100_000,
+    max_rounds: int = 12,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly at rank q * (n - 1): (group..., q array).
+
+    A distributed selection, so no group is ever gathered in one task.  For
+    every target rank the search keeps an interval [lo, hi] of values that
+    holds it and the number of values below lo.  Each round splits every open
+    interval into ``buckets`` equal-width buckets, counts the values per
+    bucket (a partially aggregated groupBy, bounded by targets x buckets) and
+    keeps the bucket holding the rank, narrowed to its own min and max.  Once
+    an interval holds at most ``small`` values, or one distinct value, its
+    values are counted per distinct value and the rank is read off directly.
+    """
+    group = list(group)
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    present = values.where(F.col("value").isNotNull()).select(*group, "value")
+    stats = present.groupBy(*group).agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    pos = F.col("q") * (F.col("n") - 1)
+    targets = (
+        stats.select(*group, "n", "lo", "hi", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q"))
+        .select("*", pos.alias("pos"))
+        .select("*", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")).cast("array<bigint>"))).alias("rank"))
+        .select(*group, "q", "pos", "rank", "lo", "hi", F.lit(0).cast("bigint").alias("below"), F.col("n").alias("inside"))
+        .checkpoint()
+    )
+    tkey = [*group, "q", "rank"]
+
+    def within(state: DataFrame) -> DataFrame:
+        # The target table holds groups x quantiles x 2 rows, whatever the data volume.
+        return present.join(F.broadcast(state), group).where(F.col("value").between(F.col("lo"), F.col("hi")))
+
+    for _ in range(max_rounds):
+        open_ = targets.where((F.col("inside") > small) & (F.col("lo") < F.col("hi")))
+        if open_.isEmpty():
+            break
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+        counts = within(open_).groupBy(*tkey, "below", bucket.alias("b")).agg(
+            F.count("*").alias("c"), F.min("value").alias("b_lo"), F.max("value").alias("b_hi")
+        )
+        by_target = Window.partitionBy(*tkey).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        placed = counts.withColumn("before", F.coalesce(F.sum("c").over(by_target), F.lit(0)))
+        chosen = placed.where(
+            (F.col("below") + F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("before") + F.col("c"))
+        ).select(*tkey, F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi"),
+                 (F.col("below") + F.col("before")).alias("below"), F.col("c").alias("inside"))
+        kept = targets.join(chosen.select(*tkey), tkey, "left_anti")
+        refined = targets.drop("lo", "hi", "below", "inside").join(chosen, tkey)
+        targets = kept.unionByName(refined).checkpoint()
+
+    freq = within(targets).groupBy(*tkey, "below", "value").agg(F.count("*").alias("c"))
+    by_value = Window.partitionBy(*tkey).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    placed = freq.withColumn("before", F.coalesce(F.sum("c").over(by_value), F.lit(0)))
+    at_rank = placed.where(
+        (F.col("below") + F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("before") + F.col("c"))
+    ).select(*tkey, "value")
+    ranked = targets.select(*tkey, "pos").join(at_rank, tkey)
+    lower = ranked.groupBy(*group, "q").agg(
+        F.min_by("value", "rank").alias("v0"), F.max_by("value", "rank").alias("v1"), F.first("pos").alias("pos")
+    )
+    interp = F.col("v0") + (F.col("pos") - F.floor("pos")) * (F.col("v1") - F.col("v0"))
+    per_q = lower.select(*group, "q", interp.alias("v"))
+    return per_q.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("q", "v"))).alias("qs")).select(
+        *group, F.transform("qs", lambda e: e["v"]).alias("q")
+    )
+
+
 def describe(long: DataFrame, group: Sequence[str], all_groups: DataFrame | None = None) -> DataFrame:
     """Profile ``value`` per group: n, mean, std (n-1), min, p25, p50, p75, max.
 
-    Quartiles are exact, interpolated linearly at rank q * (n - 1).  Values
-    are first counted per distinct value, so the exact percentile aggregate
-    holds one entry per distinct value of a group (bounded by the resolution
-    the devices report at), not one per row.
+    Quartiles are exact, interpolated linearly at rank q * (n - 1), found by
+    :func:`exact_quantiles` without gathering any group in one task.
     """
     group = list(group)
     present = long.where(F.col("value").isNotNull())
@@ -42,8 +117,7 @@ def describe(long: DataFrame, group: Sequence[str], all_groups: DataFrame | None
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    freq = present.groupBy(*group, "value").agg(F.count("*").alias("freq"))
-    quarts = freq.groupBy(*group).agg(F.percentile("value", list(QUANTILES), F.col("freq")).alias("q"))
+    quarts = exact_quantiles(present, group)
     # Groups without any value still get a row, with n = 0 and null statistics.
     if all_groups is None:
         all_groups = long.select(*group).distinct()

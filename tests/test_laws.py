@@ -216,3 +216,17 @@ def logit_loss_by_hand(rows, smooth=0.1):
     real_loss = (1 - smooth) * float(np.mean(real))
     fake_loss = float(np.mean(fake))
     return [real_loss, fake_loss, real_loss + fake_loss, (1 - smooth) * float(np.mean(gen))]
+
+
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
+    from fleetgrid.operators.profile import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    # Made-up values: a normal bulk, a block of repeated zeros and a long tail.
+    values = list(rng.normal(size=20000)) + [0.0] * 15000 + list(rng.exponential(size=3000) * 1e6)
+    rows = [("a", float(v)) for v in values] + [("b", 7.0), ("c", 2.0), ("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], small=500).collect()}
+    for g in "abc":
+        x = np.array([v for k, v in rows if k == g])
+        assert got[g] == list(np.quantile(x, [0.25, 0.5, 0.75]))
