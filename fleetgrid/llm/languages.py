@@ -53,14 +53,20 @@ class KernelRidge:
         return texts.astype(np.float32) @ self.weights / sizes[:, None]
 
 
-def train(texts: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> KernelRidge:
-    """Fit on presence rows and their languages."""
+def unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Presence rows, given as packed bits, at length one."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(1, rows.sum(axis=1, keepdims=True)))
+
+
+def train(bits: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> KernelRidge:
+    """Fit on presence rows, packed eight to a byte, and their languages; only the landmarks are unpacked at once."""
     names = sorted(set(languages))
     if not names:
         return KernelRidge([], np.zeros((1 << BITS, 0), np.float32))
-    unit = texts / np.sqrt(np.maximum(1, texts.sum(axis=1, keepdims=True))).astype(np.float32)
-    chosen = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
-    kernel, among = (unit @ chosen.T).astype(np.float64), (chosen @ chosen.T).astype(np.float64)
+    chosen = unit_rows(bits[np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int)])
+    blocks = [unit_rows(bits[at : at + 128]) @ chosen.T for at in range(0, len(bits), 128)]
+    kernel, among = np.concatenate(blocks).astype(np.float64), (chosen @ chosen.T).astype(np.float64)
     of = np.array([names.index(x) for x in languages])
     wanted = 2.0 * (of[:, None] == np.arange(len(names))) - 1
     balance = (len(of) / np.bincount(of))[of][:, None]
@@ -70,7 +76,7 @@ def train(texts: np.ndarray, languages: list[str], landmarks: int = 256, ridge:
 
 
 def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[str]]:
-    """Presence rows and languages of at most ``most`` texts, as many of each language as there are."""
+    """Packed presence rows and languages of at most ``most`` texts, as many of each language as there are."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +86,7 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
     known = documents.where("lang IS NOT NULL AND doc_id IS NOT NULL AND length(text) > 0").select("doc_id", "lang")
     names = [x[0] for x in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most // 16).select("lang").collect()]
     if not names:
-        return np.zeros((0, 1 << BITS), np.float32), []
+        return np.zeros((0, (1 << BITS) // 8), np.uint8), []
     parts = [known.where(F.col("lang") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // len(names)) for x in names]
     chosen = parts[0]
     for part in parts[1:]:
@@ -89,7 +95,7 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     rows = texts.mapInArrow(extract, "lang string, bits binary").toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")])
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(-1, (1 << BITS) // 8)
-    return np.unpackbits(bits, axis=1).astype(np.float32), rows["lang"].to_pylist()
+    return bits, rows["lang"].to_pylist()
 
 
 def identify_languages(documents: DataFrame, labelled: DataFrame, most_labelled: int = 2000) -> DataFrame:
