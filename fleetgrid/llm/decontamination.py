@@ -15,6 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 Q = 12
 FILTER_BITS = 22
@@ -107,6 +108,34 @@ def least_edits(passage: bytes, text: bytes, low: int, width: int) -> int:
     return int(cost[:-1].min())
 
 
+def blocks_of(benchmark: DataFrame, min_chars: int, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
+    """Items (item_id, text) in blocks of at most ``block_bytes``, or of one item."""
+    block, size = [], 0
+    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
+        passage = plain(text)
+        if len(passage.decode()) < min_chars:
+            continue
+        if block and size + len(passage) > block_bytes:
+            yield block
+            block, size = [], 0
+        block.append((item_id, passage))
+        size += len(passage)
+    if block:
+        yield block
+
+
+def in_portions(passages: Passages, texts: list[str | None], most: int = 1 << 20) -> Iterator[tuple[int, int, int]]:
+    """What ``passages.find`` gives for all texts, read about ``most`` bytes at a time."""
+    some: list[bytes] = []
+    size = 0
+    for row, text in enumerate(texts, 1):
+        some.append(plain(text))
+        size += len(some[-1])
+        if size > most or row == len(texts):
+            yield from ((row - len(some) + doc, item, edits) for doc, item, edits in passages.find(some))
+            some, size = [], 0
+
+
 def find_passages(
     documents: DataFrame, benchmark: DataFrame, edit_percent: float = 6, min_chars: int = 30, block_bytes: int = 16_000_000
 ) -> DataFrame:
@@ -118,41 +147,44 @@ def find_passages(
     rows of either table are reported as often as they occur.  The benchmark goes to the tasks in blocks of
     at most ``block_bytes`` (or one item); each block is held against all documents, without a shuffle.
     """
-    schema = f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits long"
+    id_type = benchmark.schema["item_id"].dataType
+    schema = f"doc_id long, item_id {id_type.simpleString()}, edits long"
     texts = documents.select("doc_id", "text")
 
     def against(block: list[tuple[object, bytes]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = Passages([x for _, x in block], edit_percent)
             for batch in batches:
-                ids, found, some, size = batch.column(0).to_pylist(), [], [], 0
-                for row, text in enumerate(batch.column(1).to_pylist()):
-                    some.append(plain(text))
-                    size += len(some[-1])
-                    if size > 1 << 20 or row + 1 == len(ids):
-                        first = row + 1 - len(some)
-                        found += [(ids[first + doc], block[item][0], edits) for doc, item, edits in passages.find(some)]
-                        some, size = [], 0
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["doc_id", "item_id", "edits"])
+                found = list(in_portions(passages, batch.column(1).to_pylist()))
+                columns = [
+                    batch.column(0).take(pa.array([x[0] for x in found], pa.int64())),
+                    pa.array([block[x[1]][0] for x in found], to_arrow_type(id_type)),
+                    pa.array([x[2] for x in found], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits"])
 
         return texts.mapInArrow(find, schema)
 
-    frames, block, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
-        passage = plain(text)
-        if len(passage.decode()) < min_chars:
-            continue
-        if block and size + len(passage) > block_bytes:
-            frames.append(against(block))
-            block, size = [], 0
-        block.append((item_id, passage))
-        size += len(passage)
-    if block:
-        frames.append(against(block))
+    frames = [against(x) for x in blocks_of(benchmark, min_chars, block_bytes)]
     return reduce(DataFrame.unionAll, frames) if frames else texts.sparkSession.createDataFrame([], schema)
 
 
-def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows without doc_id stay."""
-    return documents.join(find_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def without_passages(
+    documents: DataFrame, benchmark: DataFrame, edit_percent: float = 6, min_chars: int = 30, block_bytes: int = 16_000_000
+) -> DataFrame:
+    """The documents in which ``find_passages`` finds nothing, with all their columns."""
+
+    def clean(block: list[tuple[object, bytes]], before: DataFrame) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            passages = Passages([x for _, x in block], edit_percent)
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+                leaks = {x[0] for x in in_portions(passages, texts)}
+                yield batch.filter(pa.array([i not in leaks for i in range(len(texts))], pa.bool_()))
+
+        return before.mapInArrow(keep, documents.schema)
+
+    left = documents
+    for block in blocks_of(benchmark, min_chars, block_bytes):
+        left = clean(block, left)
+    return left

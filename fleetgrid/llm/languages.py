@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetgrid.llm.storage import stored
 
@@ -98,28 +97,44 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
     return bits, rows["lang"].to_pylist()
 
 
+def predict(model: KernelRidge, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; ``und`` and 0 for a text without letters."""
+    names, scores = ["und"] * len(texts), np.zeros(len(texts))
+    lettered = [i for i, x in enumerate(texts) if model.languages and x and LETTER.search(x)]
+    for at in range(0, len(lettered), 64):
+        some = lettered[at : at + 64]
+        values = 4 * model.values(np.array([presence(texts[i]) for i in some]))
+        odds = np.exp(values - values.max(axis=1, keepdims=True))
+        for i, best, score in zip(some, values.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)):
+            names[i], scores[i] = model.languages[best], min(1.0, score)
+    return names, scores
+
+
 def identify_languages(documents: DataFrame, labelled: DataFrame, most_labelled: int = 2000) -> DataFrame:
-    """The documents with ``lang_pred`` and ``score`` (0 to 1) added, all their columns kept.
+    """Rows (doc_id, lang_pred, score): the language of each whole text, and a score from 0 to 1.
 
-    ``labelled`` has doc_id, text and lang; at most ``most_labelled`` of its texts, chosen by a hash of doc_id,
-    are learned from.  Only the whole text decides.  A text that is null or has no letter is ``und``, with
-    score 0; so is every text if there is nothing to learn from.  Input columns of the two names are replaced.
+    ``documents`` needs ``doc_id`` and ``text``; ``labelled`` has doc_id, text and lang, and at most
+    ``most_labelled`` of its texts, chosen by a hash of doc_id, are learned from.  A text that is null or has no
+    letter is ``und``, with score 0; so is every text if there is nothing to learn from.
     """
     model = train(*labelled_sample(labelled, most_labelled))
-    plain = documents.drop("lang_pred", "score")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            names, scores = ["und"] * len(texts), np.zeros(len(texts))
-            lettered = [i for i, x in enumerate(texts) if model.languages and x and LETTER.search(x)]
-            for at in range(0, len(lettered), 64):
-                some = lettered[at : at + 64]
-                values = 4 * model.values(np.array([presence(texts[i]) for i in some]))
-                odds = np.exp(values - values.max(axis=1, keepdims=True))
-                for i, best, score in zip(some, values.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)):
-                    names[i], scores[i] = model.languages[best], min(1.0, score)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(scores)], [*batch.schema.names, "lang_pred", "score"])
-
-    schema = T.StructType([*plain.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return plain.mapInArrow(identify, schema)
+            names, scores = predict(model, batch.column(1).to_pylist())
+            columns = [batch.column(0), pa.array(names, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+
+    return documents.select("doc_id", "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
+
+
+def in_learned_language(documents: DataFrame, labelled: DataFrame, most_labelled: int = 2000) -> DataFrame:
+    """The documents that ``identify_languages`` gives a language, with all their columns."""
+    model = train(*labelled_sample(labelled, most_labelled))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = predict(model, batch.column(batch.schema.get_field_index("text")).to_pylist())
+            yield batch.filter(pa.array([x != "und" for x in names], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -5,9 +5,9 @@
     one bit.  The XOR of two sketches has few bits set if the sets are much alike.
 2.  Texts with equal sets form a class; only its first document goes on.
 3.  Documents that share a band key are candidates.  Each is first compared with the
-    first document of its bucket, which links groups of copies by as many pairs as
-    they have members.  Then documents of one bucket that are still in different
-    components are compared with each other.
+    head of one of its buckets, which links a group of copies by as many pairs as it has
+    members, then with other heads.  Documents of one bucket that are still in different
+    components after that are compared with each other.
 4.  Candidates whose sketches are close enough are compared on their full sets.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.components import connected_components
@@ -157,6 +157,64 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.mapInArrow(compare, "a long, b long")
 
 
+def alike_sketches(pairs: DataFrame, sketches: DataFrame, limit: int) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in at most ``limit`` bits."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct(*SKETCH).alias(f"of_{side}")), side)
+    return pairs.where(odd_bits("of_a", "of_b") <= limit).select("a", "b").distinct()
+
+
+def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Bucket rows (band, node) with the component that each node is in so far."""
+    if groups is None:
+        return rows.select("band", "node", F.col("node").alias("component"))
+    joined = rows.select("band", "node").join(groups, "node", "left")
+    return joined.select("band", "node", F.coalesce("component", "node").alias("component"))
+
+
+def _open_rows(rows: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several components, each with its bucket's head: the least node of the least component."""
+    heads = rows.groupBy("band").agg(F.min(F.struct("component", "node")).alias("head"), F.max("component").alias("top"))
+    return rows.join(heads.where("head.component < top").select("band", "head"), "band")
+
+
+def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Components (node, component) of all documents with a link; None if there are none.
+
+    Each node is held against heads of its buckets, first one of them, then up to 4, 16 and all, as long as it
+    is in another component than they.  Copies of one text so find together by about one comparison each.  What
+    is still apart in a bucket after that is compared with each other component's nodes there.
+    """
+    limit, groups, tried = most_odd_bits(percent / 100), None, None
+    buckets = stored(_open_rows(_grouped(sketches.select(F.explode("bands").alias("band"), "node"), None)), "open-buckets")
+
+    def joined_up(pairs: DataFrame) -> DataFrame | None:
+        links = stored(confirmed(stored(alike_sketches(pairs, sketches, limit), "alike-pairs"), texts, words, percent), "links")
+        if links.isEmpty():
+            return groups
+        return connected_components(links if groups is None else links.union(groups.toDF("a", "b")))
+
+    for most in (1, 4, 16, BANDS):
+        pairs = buckets.where("component != head.component").select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        rank = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+        pairs = stored(pairs.withColumn("rank", rank).where(F.col("rank") <= most).select("a", "b"), "head-pairs")
+        if pairs.isEmpty():
+            break
+        tried = pairs if tried is None else tried.union(pairs)
+        groups = joined_up(pairs)
+        buckets = stored(_open_rows(_grouped(buckets, groups)), "open-buckets")
+
+    rows = buckets.select("band", "node", "component").join(sketches.drop("bands"), "node")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & (odd_bits("x", "y") <= limit)
+    across = rows.alias("x").join(rows.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    if tried is not None:
+        across = across.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    across = stored(across, "rest-pairs")
+    return groups if across.isEmpty() else joined_up(across)
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -172,29 +230,26 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("first")), "set-classes")
     firsts = filled.join(classes.withColumnRenamed("first", "doc_id"), ["set_key", "doc_id"]).dropDuplicates(["set_key"])
     sketches = stored(firsts.select(F.col("doc_id").alias("node"), "bands", *SKETCH), "set-sketches")
-    buckets = sketches.select(F.explode("bands").alias("band"), "node")
-    limit = most_odd_bits(percent / 100)
-
-    heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top")
-    pairs = buckets.withColumnRenamed("node", "a").join(heads, "band").where("a > b").select("a", "b").distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct(*SKETCH).alias(f"of_{side}")), side)
-    pairs = stored(pairs.where(odd_bits("of_a", "of_b") <= limit).select("a", "b").distinct(), "head-pairs")
-    groups = connected_components(stored(confirmed(pairs, named, words, percent), "links"))
-
-    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = placed.join(open_bands.select("band"), "band", "left_semi").join(sketches.drop("bands"), "node")
-    open_rows = stored(open_rows.select("band", "node", "component", *SKETCH), "open-buckets")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & (odd_bits("x", "y") <= limit)
-    across = open_rows.alias("x").join(open_rows.alias("y"), apart)
-    rest = across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    more = stored(confirmed(stored(rest.join(pairs, ["a", "b"], "left_anti"), "rest-pairs"), named, words, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(more))
+    groups = linked_groups(sketches, named, words, percent)
+    if groups is None:
+        groups = classes.select(F.col("first").alias("node"), F.col("first").alias("component")).limit(0)
 
     named_classes = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named_classes = named_classes.select("set_key", F.coalesce("component", "first").alias("component_id"))
     joined = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(named_classes, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+
+
+def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group of near duplicates, with all columns; of rows that repeat a doc_id one stays.
+
+    Only ids of the documents that go are joined with the texts.  Rows without doc_id stay.
+    """
+    groups = stored(near_duplicates(documents, words, percent), "duplicate-groups")
+    left = documents.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return left.select(documents.columns)
