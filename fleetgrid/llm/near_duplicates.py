@@ -1,19 +1,18 @@
 """Near-duplicate documents by MinHash bands and odd sketches, confirmed on full shingle sets.
 
 1.  Each text becomes its set of word shingles, MinHash samples of the set, keys of
-    bands of these samples, and an odd sketch: a bitmap in which every sample flips
-    one bit.  The XOR of two sketches has few bits set if the sets are much alike.
+    bands of these samples, and an odd sketch: a bitmap in which every value of a bottom
+    sample flips one bit.  The XOR of two sketches has few bits set if the sets are alike.
 2.  Texts with equal sets form a class; only its first document goes on.
 3.  Documents that share a band key are candidates.  Each is first compared with the
-    head of one of its buckets, which links a group of copies by as many pairs as it has
-    members, then with other heads.  Documents of one bucket that are still in different
-    components after that are compared with each other.
+    heads of two of its buckets, and again with other heads, so a group of copies grows
+    together by a few comparisons for each member.  Documents of one bucket that are still
+    in different components after that are compared with each other.
 4.  Candidates whose sketches are close enough are compared on their full sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +24,11 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.components import connected_components
 from fleetgrid.llm.storage import stored
 
-ROWS, BANDS, SKETCH_LONGS = 5, 32, 8
-SAMPLES, SKETCH_BITS = ROWS * BANDS, 64 * SKETCH_LONGS
+ROWS, BANDS = 5, 32
+SAMPLES, SKETCHED, SKETCH_BITS = ROWS * BANDS, 1024, 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(7).integers(0, 2**32, (2, SAMPLES, 1), np.uint32) | np.uint32(1)
-SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
 class WordHashes(dict):
@@ -88,30 +87,25 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def odd_sketches(least: np.ndarray) -> np.ndarray:
-    """Bitmaps in which every sample flips the bit its value and number name."""
-    spots = mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) >> np.uint64(64 - 9)
-    rows = np.arange(len(least))[:, None] * SKETCH_BITS
-    odd = np.bincount((rows + spots.astype(np.int64)).ravel(), minlength=len(least) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(len(least), -1), axis=1).view(np.int64)
+def odd_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bitmap in which each of the set's ``SKETCHED`` least hashes, its bottom MinHash sample, flips one bit."""
+    spots = (grams[:SKETCHED] % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(spots, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
-def most_odd_bits(similarity: float, deviations: float = 5.0) -> int:
-    """Set bits of two sketches' XOR that a pair of this similarity exceeds once in millions of times.
+def close_sketches(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches and set sizes that two rows or structs hold allow a similarity of ``percent``.
 
-    A sample differs with probability 1 - similarity, and then flips two bits of the XOR.
+    The XOR of two sketches has at most as many bits set as the samples have hashes that only one holds.  Sets
+    within the sample's size are in it whole, so this bound is strict for them; for larger sets, of which the
+    samples hold the share ``seen``, it is widened by five standard deviations.
     """
-    differ = SAMPLES * (1 - similarity)
-    left = (1 - 2 / SKETCH_BITS) ** (2 * differ)
-    slope = 2 * left
-    spread = slope**2 * differ * similarity + SKETCH_BITS / 4 * (1 - left**2)
-    return math.ceil(SKETCH_BITS / 2 * (1 - left) + deviations * math.sqrt(spread))
-
-
-def odd_bits(a: str, b: str) -> Column:
-    """Set bits in the XOR of the sketches that two rows or structs hold."""
     counts = [F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in SKETCH]
-    return sum(counts[1:], counts[0])
+    sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
+    seen = F.least(F.lit(1.0), SKETCHED / F.greatest(*sizes))
+    shared = (sizes[0] + sizes[1]) * (percent / (100 + percent)) * seen
+    apart = F.least(sizes[0], F.lit(SKETCHED)) + F.least(sizes[1], F.lit(SKETCHED)) - 2 * shared
+    return sum(counts[1:], counts[0]) <= apart + 10 * F.sqrt(shared * (1 - seen)) + 1e-6
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
@@ -122,14 +116,15 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, least = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint32)
+            sketches = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
             for i, text in enumerate(batch.column(1).to_pylist()):
                 grams = shingles(text, words)
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                least[i] = samples(grams)
+                least[i], sketches[i] = samples(grams), odd_sketch(grams)
             bands = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(least).ravel()), BANDS).cast(pa.list_(pa.int64()))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), bands]
-            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x) for x in odd_sketches(least).T)], names)
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x) for x in sketches.T)], names)
 
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
@@ -149,70 +144,72 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 alike.append(100 * shared >= percent * (len(mine) + len(of_last) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    used = stored(texts.join(needed, "doc_id", "left_semi").select("doc_id", "text"), "candidate-texts")
-    one = used.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    other = used.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, "a long, b long")
 
 
-def alike_sketches(pairs: DataFrame, sketches: DataFrame, limit: int) -> DataFrame:
-    """The pairs (a, b) whose sketches differ in at most ``limit`` bits."""
+def alike_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches allow the asked similarity."""
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct(*SKETCH).alias(f"of_{side}")), side)
-    return pairs.where(odd_bits("of_a", "of_b") <= limit).select("a", "b").distinct()
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.struct("n_shingles", *SKETCH).alias(f"of_{side}")), side)
+    return pairs.where(close_sketches("of_a", "of_b", percent)).select("a", "b").distinct()
 
 
-def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Bucket rows (band, node) with the component that each node is in so far."""
-    if groups is None:
-        return rows.select("band", "node", F.col("node").alias("component"))
+def _open_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket rows (band, node, component) of buckets that still hold several components."""
     joined = rows.select("band", "node").join(groups, "node", "left")
-    return joined.select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = joined.select("band", "node", F.coalesce("component", "node").alias("component"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(apart.select("band"), "band", "left_semi"), "open-buckets")
 
 
-def _open_rows(rows: DataFrame) -> DataFrame:
-    """Rows of buckets that hold several components, each with its bucket's head: the least node of the least component."""
-    heads = rows.groupBy("band").agg(F.min(F.struct("component", "node")).alias("head"), F.max("component").alias("top"))
-    return rows.join(heads.where("head.component < top").select("band", "head"), "band")
+def _head_pairs(rows: DataFrame, turn: int, most: int) -> DataFrame:
+    """Each node with the heads of up to ``most`` of its buckets, where they are of another component.
+
+    A bucket's head is the node with the least hash, another one each turn: copies that were edited again and again
+    are not all close to any one of them, but close to many.
+    """
+    key = F.xxhash64("node", F.lit(turn))
+    heads = rows.groupBy("band").agg(F.min(F.struct(key.alias("key"), "node", "component")).alias("head"))
+    pairs = rows.join(heads, "band").where("component != head.component").select("node", "head.key", F.col("head.node").alias("head")).distinct()
+    chosen = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("key", "head"))).where(F.col("rank") <= most)
+    return chosen.select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
 
 
-def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Components (node, component) of all documents with a link; None if there are none.
+def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: int, turns: int = 4) -> DataFrame:
+    """Components (node, component) of all documents with a link to another.
 
-    Each node is held against heads of its buckets, first one of them, then up to 4, 16 and all, as long as it
-    is in another component than they.  Copies of one text so find together by about one comparison each.  What
-    is still apart in a bucket after that is compared with each other component's nodes there.
+    In each of several turns a node is held against the heads of two of its buckets, as long as it is in another
+    component than they.  A group of copies so grows together by a few comparisons for each member.  Nodes that are
+    still apart in a bucket after the last turn are compared with all nodes of other components there.
     """
-    limit, groups, tried = most_odd_bits(percent / 100), None, None
-    buckets = stored(_open_rows(_grouped(sketches.select(F.explode("bands").alias("band"), "node"), None)), "open-buckets")
-
-    def joined_up(pairs: DataFrame) -> DataFrame | None:
-        links = stored(confirmed(stored(alike_sketches(pairs, sketches, limit), "alike-pairs"), texts, words, percent), "links")
-        if links.isEmpty():
-            return groups
-        return connected_components(links if groups is None else links.union(groups.toDF("a", "b")))
-
-    for most in (1, 4, 16, BANDS):
-        pairs = buckets.where("component != head.component").select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        rank = F.row_number().over(Window.partitionBy("a").orderBy("b"))
-        pairs = stored(pairs.withColumn("rank", rank).where(F.col("rank") <= most).select("a", "b"), "head-pairs")
+    buckets = sketches.select(F.explode("bands").alias("band"), "node")
+    shared = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    rows = stored(buckets.join(shared.select("band"), "band", "left_semi").withColumn("component", F.col("node")), "open-buckets")
+    nodes = rows.select("node").distinct()
+    sketches = stored(sketches.drop("bands").join(nodes, "node", "left_semi"), "candidate-sketches")
+    texts = stored(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
+    tried = groups.toDF("a", "b")
+
+    def joined_up(pairs: DataFrame) -> DataFrame:
+        links = stored(confirmed(alike_sketches(pairs, sketches, percent), texts, words, percent), "links")
+        return groups if links.isEmpty() else connected_components(links.union(groups.toDF("a", "b")))
+
+    for turn in range(turns):
+        pairs = stored(_head_pairs(rows, turn, 2).join(tried, ["a", "b"], "left_anti"), "head-pairs")
         if pairs.isEmpty():
             break
-        tried = pairs if tried is None else tried.union(pairs)
-        groups = joined_up(pairs)
-        buckets = stored(_open_rows(_grouped(buckets, groups)), "open-buckets")
+        tried, groups = tried.union(pairs), joined_up(pairs)
+        rows = _open_rows(rows, groups)
 
-    rows = buckets.select("band", "node", "component").join(sketches.drop("bands"), "node")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & (odd_bits("x", "y") <= limit)
-    across = rows.alias("x").join(rows.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    if tried is not None:
-        across = across.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    across = stored(across, "rest-pairs")
-    return groups if across.isEmpty() else joined_up(across)
+    sketched = rows.join(sketches, "node")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & close_sketches("x", "y", percent)
+    across = sketched.alias("x").join(sketched.alias("y"), apart)
+    across = across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    return joined_up(stored(across.join(tried, ["a", "b"], "left_anti"), "rest-pairs"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -229,10 +226,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     filled = signed.where("n_shingles > 0")
     classes = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("first")), "set-classes")
     firsts = filled.join(classes.withColumnRenamed("first", "doc_id"), ["set_key", "doc_id"]).dropDuplicates(["set_key"])
-    sketches = stored(firsts.select(F.col("doc_id").alias("node"), "bands", *SKETCH), "set-sketches")
+    sketches = stored(firsts.select(F.col("doc_id").alias("node"), "n_shingles", "bands", *SKETCH), "set-sketches")
     groups = linked_groups(sketches, named, words, percent)
-    if groups is None:
-        groups = classes.select(F.col("first").alias("node"), F.col("first").alias("component")).limit(0)
 
     named_classes = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named_classes = named_classes.select("set_key", F.coalesce("component", "first").alias("component_id"))
