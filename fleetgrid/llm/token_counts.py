@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetgrid.llm.tokenizing import CHUNKS, WIDE_SPACE, SpacedTokenizer, WordIds
+from fleetgrid.llm.tokenizing import CHUNKS, SpacedTokenizer, WordIds, has_wide_space
 
 
 class Spans:
@@ -33,7 +33,7 @@ class Spans:
     def of(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros((0, 2), np.int64)
-        chunks = [text] if not text.isascii() and WIDE_SPACE.search(text) else CHUNKS.findall(text)
+        chunks = [text] if has_wide_space(text) else CHUNKS.findall(text)
         spans = [self._spans(text)] if len(chunks) == 1 else list(map(self.chunks.__getitem__, chunks))
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         counts = np.fromiter(map(len, spans), np.int64, len(spans)) // 8

@@ -15,10 +15,16 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # White space beyond ASCII; it joins runs of ASCII white space, so such texts are encoded in one piece.
-WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-SPACE_RUN = re.compile(r"[ \t\n\r\x0b\f][ \t\n\r\x0b\f]|[\t\r\x0b\f]|^[ \n]|[ \n]\Z")
+WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+# What makes a text more than words between single spaces and line breaks.
+SPACE_RUNS = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\x0b", "\x0c")
 CHUNKS = re.compile(r" ?[^ \t\n\r\x0b\f]+|[ \t\n\r\x0b\f]+(?![^ \t\n\r\x0b\f])|[ \t\n\r\x0b\f]+")
 PUNCTUATION = ".,;:!?"
+MARKS = frozenset(PUNCTUATION.encode())
+
+
+def has_wide_space(text: str) -> bool:
+    return not text.isascii() and any(x in text for x in WIDE_SPACE)
 
 
 def latin(word: str) -> bool:
@@ -45,13 +51,19 @@ def merged(tokenizer: Tokenizer, letters: Letters, word: str, lead: str = "") ->
 
 
 class WordIds(dict):
-    """Word -> its ids as little-endian unsigned 32-bit integers; emptied when it holds ``limit`` words."""
+    """Word -> its ids as little-endian unsigned 32-bit integers; emptied when it holds ``limit`` words.
 
-    def __init__(self, encode, limit: int):
+    ``parts`` may give the ids of a word made of others, which is then not kept itself.
+    """
+
+    def __init__(self, encode, limit: int, parts=lambda word: None):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.parts = encode, limit, parts
 
     def __missing__(self, word):
+        ids = self.parts(word)
+        if ids is not None:
+            return ids
         if len(self) >= self.limit:
             self.clear()
         ids = self[word] = self.encode(word)
@@ -65,14 +77,17 @@ class SpacelessTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters = Letters(self.tokenizer)
-        self.words = WordIds(self._word, max_words)
+        self.words = WordIds(self._word, max_words, self._parts)
+
+    def _parts(self, word: bytes) -> bytes | None:
+        """Ids of a word with a mark after it."""
+        if word[-1] in MARKS and latin(word[:-1].decode()):
+            return self.words[word[:-1]] + self.words[word[-1:]]
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
         if latin(text):
             return merged(self.tokenizer, self.letters, text)
-        if text[-1] in PUNCTUATION and latin(text[:-1]):
-            return self.words[text[:-1].encode()] + self.words[text[-1].encode()]
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -88,27 +103,32 @@ class SpacedTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.letters = Letters(self.tokenizer)
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
-        self.words = WordIds(self._after_space, max_words)
-        self.chunks = WordIds(self._ids, max_words // 4)
+        self.words = WordIds(self._after_space, max_words, self._parts)
+        self.chunks = WordIds(self._at_start, max_words // 4)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _after_space(self, word: str) -> bytes:
-        """Ids of a word after a space, or of a line break and the word after it."""
-        if latin(word):
-            return merged(self.tokenizer, self.letters, word, self.space)
+    def _parts(self, word: str) -> bytes | None:
+        """Ids of a line break and the word after it, or of a word with a mark after it."""
+        if word[0] == "\n":
+            return self.chunks["\n"] + self.chunks[word[1:]]
         if word[-1] in PUNCTUATION and latin(word[:-1]):
             return self.words[word[:-1]] + self.chunks[word[-1]]
-        return self._ids(word if word[0] == "\n" else " " + word)
+
+    def _after_space(self, word: str) -> bytes:
+        return merged(self.tokenizer, self.letters, word, self.space) if latin(word) else self._ids(" " + word)
+
+    def _at_start(self, word: str) -> bytes:
+        return merged(self.tokenizer, self.letters, word) if latin(word) else self._ids(word)
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if not text.isascii() and WIDE_SPACE.search(text):
+        if has_wide_space(text):
             return self._ids(text)
-        if SPACE_RUN.search(text):
+        if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in SPACE_RUNS):
             return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
         first, *words = text.replace("\n", " \n").split(" ")
         return self.chunks[first] + b"".join(map(self.words.__getitem__, words))
