@@ -19,7 +19,7 @@ def _hung_up(pairs: DataFrame, below: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for every node with a link to another; a component is named by its least node.
+    """Rows (node, component) for every linked node but the least of each component, which names it.
 
     ``links`` has two columns of node numbers, in any order, repeated or not.  Every step works on links
     alone and leaves no more of them than before; no neighbourhood is gathered in one task.  The number

@@ -179,7 +179,7 @@ def _head_pairs(rows: DataFrame, turn: int, most: int) -> DataFrame:
 
 
 def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: int, turns: int = 4) -> DataFrame:
-    """Components (node, component) of all documents with a link to another.
+    """Components (node, component) of linked documents; the first one of a component names it and isn't listed.
 
     In each of several turns a node is held against the heads of two of its buckets, as long as it is in another
     component than they.  A group of copies so grows together by a few comparisons for each member.  Nodes that are

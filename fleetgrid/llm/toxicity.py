@@ -101,7 +101,7 @@ def train(
     terms = telling_terms(docs, labels, count)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), draw.normal(0, 0.01, (len(terms), factors)))
-    if labels.min(initial=1) == labels.max(initial=0):
+    if labels.min(initial=1) >= labels.max(initial=0):
         return model
     seen = [np.full(x.shape, 1e-2) for x in (model.weights, model.factors)]
     for _ in range(epochs):
