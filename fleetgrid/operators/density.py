@@ -80,9 +80,9 @@ def grid_histogram(
 ) -> DataFrame:
     """Pings per cell per service hour, repeat visits by a car included.
 
-    ``lines`` must already hold each line once.
+    A line delivered again counts once; only lines that can count are compared.
     """
-    pings = with_folded_cell(service_pings(lines, grid, hours), grid)
+    pings = with_folded_cell(service_pings(lines, grid, hours).dropDuplicates(["source_file", "line_no"]), grid)
     return pings.groupBy(*DENSITY_KEY).agg(F.count("*").alias("pings"))
 
 

@@ -77,8 +77,8 @@ def sigmoid_cross_entropy(logit: str, label: float):
     return F.greatest(z, F.lit(0.0)) - z * F.lit(label) + F.log1p(F.exp(-F.abs(z)))
 
 
-def logit_loss(scores: DataFrame, smooth: float = 0.1) -> DataFrame:
-    """Discriminator and generator losses from (is_real, logit) rows.
+def logit_loss(scores: DataFrame, *by: str, smooth: float = 0.1) -> DataFrame:
+    """Discriminator and generator losses from (is_real, logit) rows, for each value of the columns ``by``.
 
     real: mean cross-entropy of real logits against label 1, scaled by
     1 - smooth; fake: of synthetic logits against label 0; total = real +
@@ -88,6 +88,6 @@ def logit_loss(scores: DataFrame, smooth: float = 0.1) -> DataFrame:
     real = F.avg(F.when(F.col("is_real") == 1, sigmoid_cross_entropy("logit", 1.0))) * scale
     fake = F.avg(F.when(F.col("is_real") == 0, sigmoid_cross_entropy("logit", 0.0)))
     gen = F.avg(F.when(F.col("is_real") == 0, sigmoid_cross_entropy("logit", 1.0))) * scale
-    return scores.agg(real.alias("real_loss"), fake.alias("fake_loss"), gen.alias("generator_loss")).select(
-        "real_loss", "fake_loss", (F.col("real_loss") + F.col("fake_loss")).alias("total_loss"), "generator_loss"
+    return scores.groupBy(*by).agg(real.alias("real_loss"), fake.alias("fake_loss"), gen.alias("generator_loss")).select(
+        *by, "real_loss", "fake_loss", (F.col("real_loss") + F.col("fake_loss")).alias("total_loss"), "generator_loss"
     )

@@ -29,8 +29,7 @@ def dedup_car_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings per grid cell per service hour, repeat visits by a car included: (day, hour, i, j, pings)."""
-    lines = fleet_lines(spark, tables_dir, with_fleet=False).dropDuplicates(["source_file", "line_no"])
-    return dens.grid_histogram(lines)
+    return dens.grid_histogram(fleet_lines(spark, tables_dir, with_fleet=False))
 
 
 def approx_hourly_density(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:

@@ -43,19 +43,33 @@ def _area_cells(inp: ForecastInputs) -> DataFrame:
     return cells.select(F.col("center_i").alias("i"), F.col("center_j").alias("j")).distinct()
 
 
-def _cell_rows(inp: ForecastInputs, first_day: str, last_day: str, stored_only: bool) -> DataFrame:
-    """Dense (day, hour, weekday, is_dry, i, j, cars) of the period's slots at the area cells."""
-    slots = inp.stored_slots(first_day, last_day) if stored_only else inp.calendar_slots(first_day, last_day)
-    dense = densify(inp.density_of(first_day, last_day), slots.select(*SLOT_KEY), "cars")
-    # The area cells are bounded by the grid (5742 cells), so that side is broadcast.
-    at_cells = dense.join(F.broadcast(_area_cells(inp)), ["i", "j"], "left_semi")
-    feats = slots.select(*SLOT_KEY, "weekday", "is_dry")
-    return at_cells.join(feats, SLOT_KEY)
+def _training_rows(inp: ForecastInputs, first_day: str, last_day: str) -> DataFrame:
+    """Mean density of every grid cell per weekday, hour and weather: (weekday, hour, is_dry, i, j, cars, n_slots).
+
+    With ``n_slots`` as weight, a squared-error fit on these means has the same optimum as one on all slots.
+    Their number is bounded by contexts x cells, however many days there are.
+    """
+    context = ["weekday", "hour", "is_dry"]
+    slots = inp.stored_slots(first_day, last_day).withColumn("is_dry", F.coalesce("is_dry", F.lit(UNKNOWN_WEATHER)))
+    counted = inp.density_of(first_day, last_day).join(slots.select(*SLOT_KEY, "weekday", "is_dry"), SLOT_KEY)
+    sums = counted.groupBy(*context, "i", "j").agg(F.sum("cars").alias("cars"))
+    every = slots.groupBy(*context).agg(F.count("*").alias("n_slots")).withColumn("pos", F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_GRID.n_cells - 1))))
+    every = every.select(*context, "n_slots", DEFAULT_GRID.i_of(F.col("pos")).alias("i"), DEFAULT_GRID.j_of(F.col("pos")).alias("j"))
+    mean = F.coalesce(F.col("cars"), F.lit(0)) / F.col("n_slots")
+    return every.join(sums, [*context, "i", "j"], "left").select(*context, "i", "j", mean.alias("cars"), "n_slots")
+
+
+def _scored_rows(inp: ForecastInputs, first_day: str, last_day: str) -> DataFrame:
+    """(day, hour, weekday, is_dry, i, j) of the period's slots at the area cells, the only ones a region score reads."""
+    slots = inp.calendar_slots(first_day, last_day).select(*SLOT_KEY, "weekday", "is_dry")
+    cells = _area_cells(inp).agg(F.collect_list(F.struct("i", "j")).alias("cells")).first()["cells"]
+    listed = F.array(*(F.struct(F.lit(c.i).alias("i"), F.lit(c.j).alias("j")) for c in cells))
+    return slots.withColumn("cell", F.explode(listed)).select(*slots.columns, "cell.i", "cell.j")
 
 
 def _with_features(rows: DataFrame, cell_means: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(cell_means), ["i", "j"], "left").select(
-        *SLOT_KEY, "i", "j", "cars",
+        *rows.columns,
         F.col("hour").cast("double").alias("hour_f"),
         F.col("weekday").cast("double").alias("weekday_f"),
         F.coalesce(F.col("is_dry"), F.lit(UNKNOWN_WEATHER)).cast("double").alias("is_dry_f"),
@@ -65,15 +79,15 @@ def _with_features(rows: DataFrame, cell_means: DataFrame) -> DataFrame:
     )
 
 
-def fit_learned(inp: ForecastInputs, train=BACKTEST_TRAIN, max_iter: int = 30, max_depth: int = 5, seed: int = 7):
+def fit_learned(inp: ForecastInputs, train=BACKTEST_TRAIN, max_iter: int = 15, max_depth: int = 5, seed: int = 7):
     """Fit the GBT pipeline on the training rows; returns (model, per-cell training means)."""
     ensure_checkpoint_dir(inp.spark)
-    rows = _cell_rows(inp, *train, stored_only=True).checkpoint()
-    cell_means = rows.groupBy("i", "j").agg(F.avg(F.col("cars").cast("double")).alias("cell_mean"))
+    rows = _training_rows(inp, *train).checkpoint()
+    cell_mean = F.sum(F.col("cars") * F.col("n_slots")) / F.sum("n_slots")
+    cell_means = rows.groupBy("i", "j").agg(cell_mean.alias("cell_mean"))
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in FEATURES], outputCol="features")
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    data = _with_features(rows, cell_means).withColumn("label", F.col("cars").cast("double"))
-    return Pipeline(stages=[assembler, gbt]).fit(data), cell_means
+    gbt = GBTRegressor(labelCol="cars", featuresCol="features", weightCol="n_slots", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    return Pipeline(stages=[assembler, gbt]).fit(_with_features(rows, cell_means)), cell_means
 
 
 def predict_learned(model, cell_means: DataFrame, rows: DataFrame) -> DataFrame:
@@ -87,7 +101,7 @@ def forecast_learned(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
     """GBT density regressor backtested at area centres: (day, hour, n_areas, rmse) per test slot."""
     inp = ForecastInputs.load(spark, tables_dir)
     model, cell_means = fit_learned(inp, train)
-    pred = predict_learned(model, cell_means, _cell_rows(inp, *test, stored_only=False))
+    pred = predict_learned(model, cell_means, _scored_rows(inp, *test))
     return region_backtest(inp, pred, test).checkpoint()
 
 
@@ -190,7 +204,6 @@ def score_frame_realism(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sigmoid cross-entropy of the realism classifier's held-out logits: real, fake, total and generator terms."""
-    scores = frame_realism_scores(spark, tables_dir).where(F.col("split") == "holdout")
-    return metrics.logit_loss(scores)
+    """Sigmoid cross-entropy of the realism classifier's logits, one row per split: real, fake, total and generator terms."""
+    return metrics.logit_loss(frame_realism_scores(spark, tables_dir), "split")
 

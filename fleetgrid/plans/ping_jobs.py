@@ -93,8 +93,13 @@ def slots_with_min_cars(spark: SparkSession, tables_dir: str, k: int = 2) -> Dat
 
 
 def head_pings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first n distinct rcar lines in delivery order, all columns as delivered."""
-    return dedup_lines(read_fleet(spark, tables_dir, "rcar")).orderBy(*LINE_KEY).limit(n)
+    """The first n distinct rcar lines in delivery order, all columns as delivered.
+
+    The first keys are found on the key columns alone; only their lines are read whole.
+    """
+    lines = read_fleet(spark, tables_dir, "rcar")
+    first = lines.select(*LINE_KEY).distinct().orderBy(*LINE_KEY).limit(n)
+    return dedup_lines(lines.join(F.broadcast(first), LINE_KEY, "left_semi")).orderBy(*LINE_KEY)
 
 
 def fleet_overlap_cars(spark: SparkSession, tables_dir: str) -> DataFrame:

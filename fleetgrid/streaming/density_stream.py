@@ -1,19 +1,16 @@
 """Hourly density maintained from a stream of delivered shard lines.
 
 Lines of both fleets arrive as files in any order, late or more than once.
-Each (day, hour, car, raw cell) visit is remembered in the streaming state
-store, so a re-delivered line or a later ping of the same car in the same
-cell adds nothing.  Counts per (day, hour, i, j) are emitted in update mode:
-each micro-batch carries the new totals of the cells it changed, and
-``foreachBatch`` upserts them into the day-partitioned density store.
-
-No watermark is set: no line is dropped for lateness, so visit state grows
-with the number of distinct visits (bounded by cars x cells x slots, not by
-pings); use the RocksDB state store provider for large runs.
-
-Restart safety: offsets and state live under the checkpoint folder.  A
-batch that is replayed after a failure recomputes the same absolute totals
-and overwrites the same day partitions, so nothing is counted twice.
+Each micro-batch writes its distinct (day, hour, car, raw cell) visits to a
+folder of its own, then counts the days it touched anew from all visits of
+those days and replaces them in the density store.
+
+No streaming state is kept, and no line is dropped for lateness: late lines
+of any age find the earlier visits of their day in the visits table.
+
+Restart safety: a batch that is replayed after a stop, wherever it was,
+replaces its own visits and counts its days again in full.  So a day that was
+deleted but not yet written again is restored, and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.frames import slot_spine
@@ -29,7 +25,7 @@ from fleetgrid.sources import store
 from fleetgrid.sources.tables import FLEET_SCHEMAS
 from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
-KEY = ["day", "hour", "i", "j"]
+VISITS_SCHEMA = "hour int, car_id string, qi int, qj int, batch long, day date"
 
 
 def line_stream(spark: SparkSession, path: str, fleet: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,42 +40,31 @@ def line_stream(spark: SparkSession, path: str, fleet: str, max_files_per_trigge
     return reader.parquet(path).select("source_file", "car_id", "date_time", "lat", "lon")
 
 
-def _read_store_days(spark: SparkSession, store_path: str, days: DataFrame) -> DataFrame | None:
-    try:
-        stored = spark.read.schema(store.DENSITY_SCHEMA).parquet(f"{store_path}/density")
-    except AnalysisException:
-        return None
-    return stored.join(days, "day", "left_semi").select(*KEY, "cars")
-
-
-def upsert_density(batch: DataFrame, store_path: str) -> None:
-    """Merge changed cell totals of one micro-batch into the density store, day by day."""
+def recount_days(batch: DataFrame, batch_id: int, visits_path: str, store_path: str) -> None:
+    """Add one micro-batch's visits to the visits table and count its days anew in the density store."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    # The batch is read three times below; materialise it once.
-    changed = batch.select(*KEY, F.col("cars").cast("bigint").alias("cars")).checkpoint()
-    days = changed.select("day").distinct()
-    old = _read_store_days(spark, store_path, days)
-    merged = changed
-    if old is not None:
-        merged = old.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed)
-    # Cut the lineage to the store before those same day partitions are overwritten.
-    merged = merged.checkpoint()
-    store.write_density_store(merged, slot_spine(days), store_path)
+    own = f"{visits_path}/batch={batch_id}"
+    dens.car_cell_visits(batch).write.mode("overwrite").partitionBy("day").parquet(own)
+    visits = spark.read.schema(VISITS_SCHEMA).parquet(visits_path)
+    days = visits.where(F.col("batch") == batch_id).select("day").distinct().checkpoint()
+    if days.isEmpty():
+        return
+    # One row per day the batch touched: the visits of other days are pruned by partition.
+    of_days = visits.join(F.broadcast(days), "day").select("day", "hour", "car_id", "qi", "qj").distinct()
+    store.write_density_store(dens.density_from_visits(of_days), slot_spine(days), store_path)
 
 
 def start_density_stream(
     lines: DataFrame,
     store_path: str,
+    visits_path: str,
     checkpoint_path: str,
     available_now: bool = True,
 ):
     """Start the streaming density query writing into ``store_path``; returns the StreamingQuery."""
-    per_cell = dens.density_from_visits(dens.car_cell_visits(lines))
-    writer = (
-        per_cell.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, epoch: upsert_density(df, store_path))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda df, batch_id: recount_days(df, batch_id, visits_path, store_path)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -103,6 +88,6 @@ def stream_hourly_density(
     lines = streams[0]
     for s in streams[1:]:
         lines = lines.unionByName(s)
-    query = start_density_stream(lines, f"{out_path}/store", f"{out_path}/checkpoint")
+    query = start_density_stream(lines, f"{out_path}/store", f"{out_path}/visits", f"{out_path}/checkpoint")
     query.awaitTermination()
     return store.read_density(spark, f"{out_path}/store")

@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session, the test table folders and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["gps_rcar", "gps_ecar", "shard_files", "forecast_areas", "weather_log", "weather_pages"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -59,37 +54,3 @@ def tables_dir_of():
 @pytest.fixture(scope="session")
 def odd() -> str:
     return tables_dir("odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table of ``folder``."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

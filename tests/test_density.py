@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 from fleetgrid.plans import density_jobs
 from fleetgrid.plans.sql import load

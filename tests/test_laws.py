@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
+import shutil
 
 import numpy as np
 import pytest
@@ -230,3 +232,33 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     for g in "abc":
         x = np.array([v for k, v in rows if k == g])
         assert got[g] == list(np.quantile(x, [0.25, 0.5, 0.75]))
+
+
+def test_stream_repairs_a_day_lost_while_it_was_replaced(spark, odd):
+    """A run that stopped between deleting a day's folder and writing it again leaves no commit for its batch."""
+    landing = {}
+    for fleet in ("rcar", "ecar"):
+        landing[fleet] = output_dir(spark, f"landing_{fleet}")
+        read_table(spark, odd, f"gps_{fleet}").repartition(4, "source_file").write.parquet(landing[fleet])
+    out, stopped = output_dir(spark, "stream"), output_dir(spark, "stopped")
+    density_stream.stream_hourly_density(spark, landing, out, max_files_per_trigger=2)
+    local = [x.removeprefix("file:") for x in (out, stopped)]
+    last = max(int(x) for x in os.listdir(f"{local[0]}/checkpoint/commits") if x.isdigit())
+    days = spark.read.parquet(f"{out}/visits").where(F.col("batch") == last).select("day").distinct().collect()
+    lost = {str(last), f".{last}.crc", f"day={days[0]['day']}"}
+
+    def left_out(folder, names):
+        return lost & set(names) if folder.endswith(("/commits", "/store/density")) else []
+
+    shutil.copytree(local[0], local[1], ignore=left_out)
+    resumed = density_stream.stream_hourly_density(spark, landing, stopped, max_files_per_trigger=2)
+    assert _rows(resumed, [*KEY, "cars"]) == _rows(density_jobs.hourly_density(spark, odd), [*KEY, "cars"])
+
+
+def test_learned_forecast_trains_on_every_cell(spark, sf0001):
+    inp = forecast_jobs.ForecastInputs.load(spark, sf0001)
+    rows = learned_jobs._training_rows(inp, *forecast_jobs.BACKTEST_TRAIN)
+    contexts = rows.select("weekday", "hour", "is_dry").distinct().count()
+    assert rows.count() == contexts * DEFAULT_GRID.n_cells
+    total = rows.agg(F.sum(F.col("cars") * F.col("n_slots"))).first()[0]
+    assert total == pytest.approx(inp.density_of(*forecast_jobs.BACKTEST_TRAIN).agg(F.sum("cars")).first()[0])
