@@ -25,6 +25,7 @@ from fleetgrid.operators.pings import (
     with_folded_cell,
     with_raw_cell,
 )
+from fleetgrid.sources.tables import LINE_KEY
 
 DENSITY_KEY = ["day", "hour", "i", "j"]
 
@@ -73,6 +74,16 @@ def hourly_density(
     return density_from_visits(car_cell_visits(lines, grid, hours), grid)
 
 
+def distinct_pings(
+    lines: DataFrame,
+    *columns: str,
+    grid: GridSpec = DEFAULT_GRID,
+    hours: tuple[int, int] = SERVICE_HOURS,
+) -> DataFrame:
+    """Pings that can count, each delivered line once: (day, hour, qi, qj, source_file, line_no, columns...)."""
+    return service_pings(lines, grid, hours).select("day", "hour", "qi", "qj", *LINE_KEY, *columns).distinct()
+
+
 def grid_histogram(
     lines: DataFrame,
     grid: GridSpec = DEFAULT_GRID,
@@ -82,7 +93,7 @@ def grid_histogram(
 
     A line delivered again counts once; only lines that can count are compared.
     """
-    pings = with_folded_cell(service_pings(lines, grid, hours).dropDuplicates(["source_file", "line_no"]), grid)
+    pings = with_folded_cell(distinct_pings(lines, grid=grid, hours=hours), grid)
     return pings.groupBy(*DENSITY_KEY).agg(F.count("*").alias("pings"))
 
 

@@ -1,10 +1,14 @@
-"""Column profiles: count, mean, sample deviation, min, exact quartiles and max per group."""
+"""Column profiles: count, mean, sample deviation, min, exact quartiles and max per group.
+
+Everything is worked out from counts per distinct value, so the source is read once and
+a value that many rows share (a zero speed, say) is one row after the first aggregate.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,120 +17,57 @@ from fleetgrid.sources.workspace import ensure_checkpoint_dir
 QUANTILES = (0.25, 0.5, 0.75)
 
 
-def to_long(df: DataFrame, keys: Sequence[str], entries: Sequence[tuple[Column, str, Column]]) -> DataFrame:
-    """Unpivot to (keys..., stage, column_name, value); an entry is (stage column, column name, value).
-
-    Entries whose stage is null are dropped, so one input row can feed some
-    stages and not others.  NaN becomes null.
-    """
-    structs = [
-        F.struct(stage.alias("stage"), F.lit(name).alias("column_name"), value.cast("double").alias("value"))
-        for stage, name, value in entries
-    ]
-    long = df.select(*keys, F.explode(F.array(*structs)).alias("kv")).where(F.col("kv.stage").isNotNull())
-    value = F.col("kv.value")
-    return long.select(*keys, "kv.stage", "kv.column_name", F.when(~F.isnan(value), value).alias("value"))
-
-
-def exact_quantiles(
-    values: DataFrame,
-    group: Sequence[str],
-    quantiles: Sequence[float] = QUANTILES,
-    buckets: int = 1024,
-    small: int = 100_000,
-    max_rounds: int = 12,
-) -> DataFrame:
-    """Exact quantiles of ``value`` per group, interpolated linearly at rank q * (n - 1): (group..., q array).
+def exact_quantiles(counts: DataFrame, group: Sequence[str], quantiles: Sequence[float] = QUANTILES) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly at rank q * (n - 1): (group..., q array).
 
-    A distributed selection, so no group is ever gathered in one task.  For
-    every target rank the search keeps an interval [lo, hi] of values that
-    holds it and the number of values below lo.  Each round splits every open
-    interval into ``buckets`` equal-width buckets, counts the values per
-    bucket (a partially aggregated groupBy, bounded by targets x buckets) and
-    keeps the bucket holding the rank, narrowed to its own min and max.  Once
-    an interval holds at most ``small`` values, or one distinct value, its
-    values are counted per distinct value and the rank is read off directly.
+    ``counts`` holds (group..., value, n), each value once.  They are dealt out by ranges of
+    value, so no group is gathered in one task; the counts of whole ranges tell how many
+    values lie before each range, and every rank is read in the range that holds it.
     """
     group = list(group)
-    spark = values.sparkSession
-    ensure_checkpoint_dir(spark)
-    present = values.where(F.col("value").isNotNull()).select(*group, "value")
-    stats = present.groupBy(*group).agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
-    pos = F.col("q") * (F.col("n") - 1)
-    targets = (
-        stats.select(*group, "n", "lo", "hi", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q"))
-        .select("*", pos.alias("pos"))
-        .select("*", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")).cast("array<bigint>"))).alias("rank"))
-        .select(*group, "q", "pos", "rank", "lo", "hi", F.lit(0).cast("bigint").alias("below"), F.col("n").alias("inside"))
-        .checkpoint()
-    )
-    tkey = [*group, "q", "rank"]
-
-    def within(state: DataFrame) -> DataFrame:
-        # The target table holds groups x quantiles x 2 rows, whatever the data volume.
-        return present.join(F.broadcast(state), group).where(F.col("value").between(F.col("lo"), F.col("hi")))
-
-    for _ in range(max_rounds):
-        open_ = targets.where((F.col("inside") > small) & (F.col("lo") < F.col("hi")))
-        if open_.isEmpty():
-            break
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = within(open_).groupBy(*tkey, "below", bucket.alias("b")).agg(
-            F.count("*").alias("c"), F.min("value").alias("b_lo"), F.max("value").alias("b_hi")
-        )
-        by_target = Window.partitionBy(*tkey).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        placed = counts.withColumn("before", F.coalesce(F.sum("c").over(by_target), F.lit(0)))
-        chosen = placed.where(
-            (F.col("below") + F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("before") + F.col("c"))
-        ).select(*tkey, F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi"),
-                 (F.col("below") + F.col("before")).alias("below"), F.col("c").alias("inside"))
-        kept = targets.join(chosen.select(*tkey), tkey, "left_anti")
-        refined = targets.drop("lo", "hi", "below", "inside").join(chosen, tkey)
-        targets = kept.unionByName(refined).checkpoint()
-
-    freq = within(targets).groupBy(*tkey, "below", "value").agg(F.count("*").alias("c"))
-    by_value = Window.partitionBy(*tkey).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    placed = freq.withColumn("before", F.coalesce(F.sum("c").over(by_value), F.lit(0)))
-    at_rank = placed.where(
-        (F.col("below") + F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("before") + F.col("c"))
-    ).select(*tkey, "value")
-    ranked = targets.select(*tkey, "pos").join(at_rank, tkey)
-    lower = ranked.groupBy(*group, "q").agg(
-        F.min_by("value", "rank").alias("v0"), F.max_by("value", "rank").alias("v1"), F.first("pos").alias("pos")
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranged = counts.select(*group, "value", "n").repartitionByRange(*group, "value")
+    # The checkpoint keeps each row's range for good, also if an executor is lost.
+    ranged = ranged.withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    parts = ranged.groupBy(*group, "part").agg(F.sum("n").alias("in_part")).select(
+        *group, "part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("before"), F.sum("in_part").over(whole).alias("total")
     )
-    interp = F.col("v0") + (F.col("pos") - F.floor("pos")) * (F.col("v1") - F.col("v0"))
-    per_q = lower.select(*group, "q", interp.alias("v"))
-    return per_q.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("q", "v"))).alias("qs")).select(
-        *group, F.transform("qs", lambda e: e["v"]).alias("q")
+    upto = Window.partitionBy("part", *group).orderBy("value")
+    placed = ranged.join(parts, [*group, "part"]).withColumn("end", F.col("before") + F.sum("n").over(upto))
+
+    wanted = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
+    at = F.col("q") * (F.col("total") - 1)
+    holds = [(F.col("end") - F.col("n") <= rank) & (rank < F.col("end")) for rank in (F.floor(at), F.ceil(at))]
+    found = placed.select(*group, "value", "n", "end", "total", wanted).where(holds[0] | holds[1])
+    ends = found.groupBy(*group, "q").agg(
+        F.max(F.when(holds[0], F.col("value"))).alias("low"), F.max(F.when(holds[1], F.col("value"))).alias("high"),
+        F.max(at - F.floor(at)).alias("share"),
     )
+    quantile = F.struct("q", (F.col("low") + F.col("share") * (F.col("high") - F.col("low"))).alias("v"))
+    return ends.groupBy(*group).agg(F.array_sort(F.collect_list(quantile)).alias("qs")).select(*group, F.col("qs.v").alias("q"))
 
 
-def describe(long: DataFrame, group: Sequence[str], all_groups: DataFrame | None = None) -> DataFrame:
-    """Profile ``value`` per group: n, mean, std (n-1), min, p25, p50, p75, max.
+def describe(counts: DataFrame, group: Sequence[str], all_groups: DataFrame) -> DataFrame:
+    """Profile of the counted values per group: n, mean, std (n-1), min, p25, p50, p75, max.
 
-    Quartiles are exact, interpolated linearly at rank q * (n - 1), found by
-    :func:`exact_quantiles` without gathering any group in one task.
+    ``counts`` holds (group..., value, n), each value once and none of them null.  Groups of
+    ``all_groups`` without any value get a row with n = 0 and null statistics.
     """
     group = list(group)
-    present = long.where(F.col("value").isNotNull())
-    moments = present.groupBy(*group).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    sums = counts.groupBy(*group).agg(
+        F.sum("n").alias("total"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    quarts = exact_quantiles(present, group)
-    # Groups without any value still get a row, with n = 0 and null statistics.
-    if all_groups is None:
-        all_groups = long.select(*group).distinct()
-    out = all_groups.join(moments, group, "left").join(quarts, group, "left")
+    off = F.col("value") - F.col("mean")
+    spread = counts.join(sums, group).groupBy(*group).agg(F.sum(off * off * F.col("n")).alias("squares"))
+    out = all_groups.join(sums, group, "left").join(spread, group, "left").join(exact_quantiles(counts, group), group, "left")
     return out.select(
         *group,
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("n"),
         "mean",
-        F.when(F.col("n") > 1, F.col("std")).alias("std"),
+        F.when(F.col("total") > 1, F.sqrt(F.col("squares") / (F.col("total") - 1))).alias("std"),
         "min",
         F.col("q")[0].alias("p25"),
         F.col("q")[1].alias("p50"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.times import iso_key, ym_key, ymd_key
-from fleetgrid.operators.profile import describe, to_long
-from fleetgrid.operators.pings import MIN_FIX_DEGREES
-from fleetgrid.sources.tables import FLEETS, fleet_lines, read_fleet, read_table
+from fleetgrid.operators.pings import MIN_FIX_DEGREES, valid_fix
+from fleetgrid.operators.profile import describe
+from fleetgrid.sources.tables import FLEETS, fleet_lines, read_table
+from fleetgrid.sources.workspace import ensure_checkpoint_dir
 
 PROFILED = ("lat", "lon", "mileage", "speed")
 
@@ -64,15 +65,14 @@ def format_date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_pings(spark: SparkSession, tables_dir: str, threshold: float = MIN_FIX_DEGREES) -> DataFrame:
     """Profile lat, lon, mileage and speed per fleet, on all rows ('raw') and on rows with a fix ('clean')."""
-    parts = []
-    for fleet in FLEETS:
-        df = read_fleet(spark, tables_dir, fleet).select(*PROFILED)
-        lat = F.when(~F.isnan("lat"), F.col("lat"))
-        lon = F.when(~F.isnan("lon"), F.col("lon"))
-        clean = F.when((lat > threshold) & (lon > threshold), F.lit("clean"))
-        entries = [(F.lit("raw"), c, F.col(c)) for c in PROFILED] + [(clean, c, F.col(c)) for c in PROFILED]
-        parts.append(to_long(df.withColumn("fleet", F.lit(fleet)), ["fleet"], entries))
-    long = parts[0].unionByName(parts[1])
+    ensure_checkpoint_dir(spark)
+    pings = fleet_lines(spark, tables_dir, columns=PROFILED)
+    fix = F.coalesce(valid_fix(threshold=threshold), F.lit(False))
+    entries = F.array(*(F.struct(F.lit(c).alias("column_name"), F.nanvl(c, F.lit(None)).alias("value")) for c in PROFILED))
+    values = pings.select("fleet", fix.alias("fix"), F.explode(entries).alias("e")).where("e.value IS NOT NULL")
+    # One pass over the pings; all statistics are read off the counts of distinct values.
+    counts = values.groupBy("fleet", "e.column_name", "e.value").agg(F.count("*").alias("raw"), F.count_if("fix").alias("clean")).checkpoint()
+    stages = counts.unpivot(["fleet", "column_name", "value"], ["raw", "clean"], "stage", "n").where("n > 0")
     keys = [(f, s, c) for f in FLEETS for s in ("raw", "clean") for c in PROFILED]
     groups = spark.createDataFrame(keys, "fleet string, stage string, column_name string")
-    return describe(long, ["fleet", "stage", "column_name"], groups)
+    return describe(stages, ["fleet", "stage", "column_name"], groups)

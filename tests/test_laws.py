@@ -228,7 +228,8 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     values = list(rng.normal(size=20000)) + [0.0] * 15000 + list(rng.exponential(size=3000) * 1e6)
     rows = [("a", float(v)) for v in values] + [("b", 7.0), ("c", 2.0), ("c", 4.0)]
     df = spark.createDataFrame(rows, "g string, value double")
-    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], small=500).collect()}
+    counts = df.groupBy("g", "value").agg(F.count("*").alias("n"))
+    got = {r["g"]: r["q"] for r in exact_quantiles(counts, ["g"]).collect()}
     for g in "abc":
         x = np.array([v for k, v in rows if k == g])
         assert got[g] == list(np.quantile(x, [0.25, 0.5, 0.75]))
