@@ -16,19 +16,24 @@ from fleetgrid.operators.frames import SLOT_KEY
 CELL_KEY = ["day", "hour", "i", "j"]
 
 
-def region_rmse(predicted: DataFrame, actual: DataFrame) -> DataFrame:
-    """Per slot: n_areas and rmse = sqrt(mean over areas of (predicted - actual)^2).
+def region_rmse(predicted: DataFrame, actual: DataFrame, slots: DataFrame, area_counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per slot of ``slots``: n_areas and rmse = sqrt(mean over areas of (predicted - actual)^2).
 
-    Inputs are (area_id, day, hour, value) with value null for areas off the
-    grid; those areas are not scored.  Two areas on one cell both count.
+    An area reads one cell, so errors are worked out per cell and weighted by the number of areas there.
+    ``predicted`` (day, hour, i, j, prediction) and ``actual`` (day, hour, i, j, cars) are sparse; ``area_counts``
+    holds (i, j, n_areas) for cells that areas read, at most as many as the grid has.  Without any, no slot is
+    scored.  ``by`` names further key columns that all but ``area_counts`` have.
     """
-    p = predicted.withColumnRenamed(predicted.columns[-1], "p")
-    a = actual.withColumnRenamed(actual.columns[-1], "a")
-    both = p.join(a, ["area_id", *SLOT_KEY], "inner").where(F.col("p").isNotNull() & F.col("a").isNotNull())
-    err = (F.col("p") - F.col("a")).cast("double")
-    return both.groupBy(*SLOT_KEY).agg(
-        F.count("*").alias("n_areas"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
+    n_areas = area_counts.agg(F.sum("n_areas")).first()[0] or 0
+    cell, slot = [*by, *CELL_KEY], [*by, *SLOT_KEY]
+    both = predicted.select(*cell, F.col("prediction").cast("bigint").alias("e")).unionByName(
+        actual.select(*cell, (-F.col("cars")).cast("bigint").alias("e"))
+    )
+    errors = both.join(F.broadcast(area_counts), ["i", "j"]).groupBy(*cell, "n_areas").agg(F.sum("e").alias("e"))
+    sums = errors.groupBy(*slot).agg(F.sum(F.col("n_areas") * F.col("e") * F.col("e")).alias("squares"))
+    return slots.select(*slot).where(F.lit(n_areas > 0)).join(sums, slot, "left").select(
+        *slot, F.lit(n_areas).cast("bigint").alias("n_areas"),
+        F.sqrt(F.coalesce("squares", F.lit(0)) / F.lit(float(max(n_areas, 1)))).alias("rmse"),
     )
 
 

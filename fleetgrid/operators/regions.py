@@ -8,7 +8,7 @@ falls outside rows 0..57 or columns 0..98 reads as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import DEFAULT_GRID, GridSpec
@@ -29,8 +29,8 @@ def parse_areas(areas: DataFrame) -> DataFrame:
     )
 
 
-def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """(area_id, lat_mid, lon_mid, center_i, center_j, corner_i, corner_j); indexes null off the grid."""
+def with_cells(areas: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Areas with parsed bounds, lat_mid, lon_mid, center_i, center_j, corner_i, corner_j; indexes null off the grid."""
     parsed = parse_areas(areas)
     lat_mid = midpoint("lat_lo", "lat_hi")
     lon_mid = midpoint("lon_lo", "lon_hi")
@@ -43,11 +43,31 @@ def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     ci, cj = on_grid(lat_mid, lon_mid)
     ki, kj = on_grid(F.col("lat_lo"), F.col("lon_lo"))
     return parsed.select(
-        "area_id", lat_mid.alias("lat_mid"), lon_mid.alias("lon_mid"),
+        "*", lat_mid.alias("lat_mid"), lon_mid.alias("lon_mid"),
         ci.alias("center_i"), cj.alias("center_j"), ki.alias("corner_i"), kj.alias("corner_j"),
     )
 
 
+def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """(area_id, lat_mid, lon_mid, center_i, center_j, corner_i, corner_j); indexes null off the grid."""
+    return with_cells(areas, grid).select("area_id", "lat_mid", "lon_mid", "center_i", "center_j", "corner_i", "corner_j")
+
+
+def areas_per_cell(areas: DataFrame, lookup: str = "center") -> DataFrame:
+    """(i, j, n_areas) of every cell that an area reads, at most one row per grid cell."""
+    at = with_cells(areas).select(F.col(f"{lookup}_i").alias("i"), F.col(f"{lookup}_j").alias("j")).where("i IS NOT NULL AND j IS NOT NULL")
+    return at.groupBy("i", "j").agg(F.count("*").alias("n_areas"))
+
+
+def covered(lo: str, hi: str, start: float, n: int, step: float, least: float = 1e-9) -> tuple[Column, Column]:
+    """First and last of ``n`` cells from ``start`` on that a range overlaps by more than ``least``; null if none."""
+    lo, hi = F.col(lo), F.col(hi)
+    first = F.greatest(F.floor((lo + least - start) / step), F.lit(0)).try_cast("int")
+    last = F.least(F.ceil((hi - least - start) / step) - 1, F.lit(n - 1)).try_cast("int")
+    ok = (hi - lo > least) & (first <= last)
+    return F.when(ok, first), F.when(ok, last)
+
+
 def area_positions(cells: DataFrame, lookup: str = "center", grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """(area_id, pos) for the chosen lookup; ``pos`` is OFF_GRID for an area without a cell."""
     i, j = F.col(f"{lookup}_i"), F.col(f"{lookup}_j")

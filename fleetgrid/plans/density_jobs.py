@@ -37,6 +37,21 @@ def approx_hourly_density(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return dens.approx_hourly_density(fleet_lines(spark, tables_dir, with_fleet=False), rsd=rsd)
 
 
+def density_store(
+    spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None, store_path: str | None = None
+) -> str:
+    """Folder of a density store with the delivered file days of a range.
+
+    That is ``store_path`` if given; otherwise those days are counted into a fresh store.
+    """
+    if store_path is None:
+        store_path = output_dir(spark, "density_store")
+        lines = fleet_lines(spark, tables_dir, with_fleet=False).withColumn("file_day", file_day_of("source_file"))
+        lines = restrict_days(lines, first_day, last_day, "file_day").drop("file_day")
+        store.write_density_store(dens.hourly_density(lines), slot_spine(file_days(lines)), store_path)
+    return store_path
+
+
 def build_density_store(
     spark: SparkSession,
     tables_dir: str,

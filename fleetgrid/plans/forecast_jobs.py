@@ -4,22 +4,24 @@ Periods default to the delivered data: training on 2019-04-01..04-28 and
 testing on 04-29..05-05 for backtests; training on 04-01..05-05 and
 forecasting 05-06..05-19 for forecasts.  Every period starts on a Monday.
 
-Density is computed once per job and checkpointed to the shared folder: it
-is aggregated (bounded by slots x cells), and every branch of a backtest
-(training, actuals, last week's frames) reads that one copy.
+Every job reads hourly density from a store partitioned by day, and only the
+days it needs.  Pass ``store_path`` to use a store that is there already;
+without it the days in question are first counted into a fresh one.  Scores of
+target areas read density only at the cells that areas lie in.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrid.functions.times import hour_scaled, weekday_scaled, ymd_key
-from fleetgrid.operators import density as dens
+from fleetgrid.functions.times import day_sequence, hour_scaled, hour_sequence, weekday_scaled, ymd_key
 from fleetgrid.operators import forecast as fc
 from fleetgrid.operators import metrics
 from fleetgrid.operators.frames import (
@@ -27,12 +29,14 @@ from fleetgrid.operators.frames import (
     days_between,
     densify,
     file_days,
-    frame_entries,
     restrict_days,
     slot_spine,
 )
-from fleetgrid.operators.regions import area_cells, area_positions, values_at_areas
+from fleetgrid.operators.pings import SERVICE_HOURS
+from fleetgrid.operators.regions import areas_per_cell, with_cells
 from fleetgrid.operators.weather import weather_day_codes, with_weather
+from fleetgrid.plans.density_jobs import density_store
+from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines, read_table
 from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
@@ -53,42 +57,62 @@ FORECAST_SCHEMA = T.StructType([
 ])
 
 
-@dataclass
+@dataclass(frozen=True)
 class ForecastInputs:
-    """Density, stored days and weather codes of one tables folder, prepared once per job."""
+    """Stored density, weather codes and target areas that forecasts read.
+
+    With ``cells``, density is read at these cells only.
+    """
 
     spark: SparkSession
     tables_dir: str
-    density: DataFrame
-    days: DataFrame
+    store_path: str
     codes: DataFrame
+    cells: DataFrame | None = None
 
     @staticmethod
-    def load(spark: SparkSession, tables_dir: str, with_weather_log: bool = True) -> "ForecastInputs":
+    def load(spark: SparkSession, tables_dir: str, *periods: tuple[str, str], with_weather_log: bool = True,
+             store_path: str | None = None) -> "ForecastInputs":
+        """Inputs from the density store at ``store_path``.
+
+        Without one, the file days from the first to the last day of ``periods`` are counted into a fresh store.
+        """
         ensure_checkpoint_dir(spark)
-        lines = fleet_lines(spark, tables_dir, with_fleet=False)
-        density = dens.hourly_density(lines).checkpoint()
-        days = file_days(lines).checkpoint()
+        days = sorted(day for period in periods for day in period) or [None]
+        path = density_store(spark, tables_dir, days[0], days[-1], store_path)
         if with_weather_log:
             codes = weather_day_codes(read_table(spark, tables_dir, "weather_log"))
         else:
             codes = spark.createDataFrame([], "date date, weather_condition string, is_dry int, is_rain int")
-        return ForecastInputs(spark, tables_dir, density, days, codes)
+        return ForecastInputs(spark, tables_dir, path, codes)
 
     def stored_slots(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-        """Service-hour slots of file days in the range, with weekday and weather codes."""
-        return with_weather(slot_spine(restrict_days(self.days, first_day, last_day)), self.codes)
+        """Stored slots of the days in the range, with weekday and weather codes."""
+        return with_weather(store.read_slots(self.spark, self.store_path, first_day, last_day).select(*SLOT_KEY), self.codes)
 
     def calendar_slots(self, first_day: str, last_day: str) -> DataFrame:
         """Service-hour slots of every calendar day in the range, with weekday and weather codes."""
         return with_weather(slot_spine(days_between(self.spark, first_day, last_day)), self.codes)
 
-    def density_of(self, first_day: str | None, last_day: str | None) -> DataFrame:
-        return restrict_days(self.density, first_day, last_day)
+    def density_of(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+        """Stored density of the days in the range; only their partitions are read."""
+        density = store.read_density(self.spark, self.store_path, first_day, last_day)
+        # There are at most as many cells as the grid has.
+        return density if self.cells is None else density.join(F.broadcast(self.cells.select("i", "j")), ["i", "j"], "left_semi")
 
     def areas(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "forecast_areas")
 
+    def at_areas(self, lookup: str = "center") -> "ForecastInputs":
+        """The same inputs, with density only at the cells that areas read."""
+        return replace(self, cells=areas_per_cell(self.areas(), lookup))
+
+
+def days_earlier(period: tuple[str, str], days: int) -> tuple[str, str]:
+    """The period moved back by a number of days."""
+    first, last = ((date.fromisoformat(day) - timedelta(days)).isoformat() for day in period)
+    return first, last
+
 
 def _fit(inp: ForecastInputs, train: tuple[str, str], levels) -> fc.ContextModel:
     return fc.fit_context_means(inp.density_of(*train), inp.stored_slots(*train), levels)
@@ -98,18 +122,9 @@ def _sparse_prediction(pred: DataFrame) -> DataFrame:
     return pred.select(*SLOT_KEY, "i", "j", "prediction").where(F.col("prediction") != 0)
 
 
-def region_backtest(
-    inp: ForecastInputs,
-    predicted: DataFrame,
-    test: tuple[str, str],
-    lookup: str = "center",
-) -> DataFrame:
+def region_backtest(inp: ForecastInputs, predicted: DataFrame, test: tuple[str, str], lookup: str = "center") -> DataFrame:
     """Per test slot (day, hour, n_areas, rmse) of a sparse forecast (day, hour, i, j, prediction)."""
-    slots = inp.calendar_slots(*test).select(*SLOT_KEY)
-    positions = area_positions(area_cells(inp.areas()), lookup)
-    pred_at = values_at_areas(frame_entries(predicted, slots, "prediction"), positions, "prediction")
-    act_at = values_at_areas(frame_entries(inp.density_of(*test), slots, "cars"), positions, "cars")
-    return metrics.region_rmse(pred_at, act_at).select("day", "hour", "n_areas", "rmse")
+    return metrics.region_rmse(predicted, inp.density_of(*test), inp.calendar_slots(*test), areas_per_cell(inp.areas(), lookup))
 
 
 def _report(per_slot: DataFrame, model: str) -> DataFrame:
@@ -132,72 +147,94 @@ def calendar_forecast(inp: ForecastInputs, train, target_slots: DataFrame) -> Da
 
 # -- backtests ----------------------------------------------------------------
 
-def backtest_calendar_weather(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def backtest_calendar_weather(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+                              store_path: str | None = None) -> DataFrame:
     """Weekday-hour-weather mean frames fitted on 28 days, scored at area centres on the next 7 days."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, test, store_path=store_path).at_areas()
     pred = calendar_weather_forecast(inp, train, inp.calendar_slots(*test))
     return _report(region_backtest(inp, _sparse_prediction(pred), test), "calendar_weather")
 
 
-def backtest_calendar(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def backtest_calendar(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+                      store_path: str | None = None) -> DataFrame:
     """Weekday-hour mean frames fitted on 28 days, scored at area centres on the next 7 days."""
-    inp = ForecastInputs.load(spark, tables_dir, with_weather_log=False)
+    inp = ForecastInputs.load(spark, tables_dir, train, test, with_weather_log=False, store_path=store_path).at_areas()
     pred = calendar_forecast(inp, train, inp.calendar_slots(*test))
     return _report(region_backtest(inp, _sparse_prediction(pred), test), "calendar")
 
 
-def seasonal_naive_forecast(inp: ForecastInputs, test) -> DataFrame:
-    slots = inp.calendar_slots(*test)
-    last_week = fc.seasonal_naive(inp.density, slots, 7)
+def seasonal_naive_forecast(inp: ForecastInputs, test, lag_days: int = 7) -> DataFrame:
+    last_week = fc.seasonal_naive(inp.density_of(*days_earlier(test, lag_days)), inp.calendar_slots(*test), lag_days)
     return last_week.select(*SLOT_KEY, "i", "j", F.col("cars").cast("int").alias("prediction"))
 
 
-def backtest_seasonal_naive(spark: SparkSession, tables_dir: str, test=BACKTEST_TEST) -> DataFrame:
+def backtest_seasonal_naive(spark: SparkSession, tables_dir: str, test=BACKTEST_TEST, store_path: str | None = None) -> DataFrame:
     """Same hour seven days earlier, read at each area's lower corner, scored per test slot."""
-    inp = ForecastInputs.load(spark, tables_dir, with_weather_log=False)
+    inp = ForecastInputs.load(spark, tables_dir, days_earlier(test, 7), test, with_weather_log=False, store_path=store_path)
+    inp = inp.at_areas("corner")
     return region_backtest(inp, seasonal_naive_forecast(inp, test), test, lookup="corner")
 
 
-def mean_rmse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def mean_rmse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+              store_path: str | None = None) -> DataFrame:
     """One backtest score per model: mean over test slots of per-slot region RMSE."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, days_earlier(test, 7), test, store_path=store_path)
+    center, corner = inp.at_areas("center"), inp.at_areas("corner")
     slots = inp.calendar_slots(*test)
-    runs = {
-        "calendar_weather": calendar_weather_forecast(inp, train, slots),
-        "calendar": calendar_forecast(inp, train, slots),
+    scores = {
+        "calendar_weather": region_backtest(center, _sparse_prediction(calendar_weather_forecast(center, train, slots)), test),
+        "calendar": region_backtest(center, _sparse_prediction(calendar_forecast(center, train, slots)), test),
+        "seasonal_naive": region_backtest(corner, seasonal_naive_forecast(corner, test), test, lookup="corner"),
     }
-    parts = [
-        metrics.mean_of_slots(region_backtest(inp, _sparse_prediction(p), test), name) for name, p in runs.items()
-    ]
-    naive = region_backtest(inp, seasonal_naive_forecast(inp, test), test, lookup="corner")
-    parts.append(metrics.mean_of_slots(naive, "seasonal_naive"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (metrics.mean_of_slots(per_slot, name) for name, per_slot in scores.items()))
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str, test=BACKTEST_TEST, history_days: tuple[int, ...] = (7, 14, 21, 28),
+                     store_path: str | None = None) -> DataFrame:
+    """Score per test slot of forecasts fitted anew before every test day, for several lengths of history.
+
+    All fits are one aggregation: each stored slot is counted in every fit whose days it belongs to.
+    """
+    history = (days_earlier(test, max(history_days))[0], days_earlier(test, 1)[1])
+    inp = ForecastInputs.load(spark, tables_dir, history, test, store_path=store_path).at_areas()
+    lengths = F.explode(F.array(*map(F.lit, history_days))).alias("history_days")
+    slots = inp.calendar_slots(*test).select("*", lengths, F.col("day").alias("test_day"))
+    served = F.explode(day_sequence(F.date_add("day", 1), F.date_add("day", F.col("history_days")))).alias("test_day")
+    train = inp.stored_slots(*history).select("*", lengths).select("*", served)
+    fits = ["history_days", "test_day"]
+    model = fc.fit_context_means(inp.density_of(*history), restrict_days(train, *test, "test_day"), fc.CALENDAR_WEATHER_LEVELS, fits)
+    predicted = fc.predict_context_means(model, slots)
+    actual = inp.density_of(*test).select("*", lengths)
+    scores = metrics.region_rmse(predicted, actual, slots, areas_per_cell(inp.areas()), ("history_days",)).checkpoint()
+    for row in scores.groupBy("history_days").agg(F.avg("rmse").alias("m")).orderBy("history_days").collect():
+        log.info("rolling backtest: mean region rmse %s with %s days of history", row["m"], row["history_days"])
+    return scores
 
 
 # -- whole-frame errors -------------------------------------------------------
 
-def residual_frames(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def residual_frames(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+                    store_path: str | None = None) -> DataFrame:
     """Per test slot and cell: weekday-hour-weather forecast minus actual, where either is non-zero."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, test, store_path=store_path)
     slots = inp.calendar_slots(*test)
     pred = _sparse_prediction(calendar_weather_forecast(inp, train, slots))
     return metrics.residuals(pred, inp.density_of(*test), slots)
 
 
-def frame_rmse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def frame_rmse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+               store_path: str | None = None) -> DataFrame:
     """Per test slot: RMSE of the weekday-hour-weather forecast over all grid cells."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, test, store_path=store_path)
     slots = inp.calendar_slots(*test)
     pred = _sparse_prediction(calendar_weather_forecast(inp, train, slots))
     return metrics.frame_rmse(metrics.residuals(pred, inp.density_of(*test), slots), slots)
 
 
-def grid_mse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+def grid_mse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST,
+             store_path: str | None = None) -> DataFrame:
     """Mean squared error over all cells and test slots for each model."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, days_earlier(test, 7), test, store_path=store_path)
     slots = inp.calendar_slots(*test)
     actual = inp.density_of(*test)
     preds = {
@@ -214,16 +251,18 @@ def grid_mse(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BA
 
 # -- forecasts ----------------------------------------------------------------
 
-def predict_frames(spark: SparkSession, tables_dir: str, train=FORECAST_TRAIN, horizon=FORECAST_HORIZON) -> DataFrame:
+def predict_frames(spark: SparkSession, tables_dir: str, train=FORECAST_TRAIN, horizon=FORECAST_HORIZON,
+                   store_path: str | None = None) -> DataFrame:
     """Integer forecast frames of the weekday-hour-weather model; cells predicted 0 are omitted."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, store_path=store_path)
     pred = calendar_weather_forecast(inp, train, inp.calendar_slots(*horizon))
     return pred.where(F.col("prediction") >= 1).select(*SLOT_KEY, "i", "j", "prediction")
 
 
-def forecast_calendar(spark: SparkSession, tables_dir: str, train=FORECAST_TRAIN, horizon=FORECAST_HORIZON) -> DataFrame:
+def forecast_calendar(spark: SparkSession, tables_dir: str, train=FORECAST_TRAIN, horizon=FORECAST_HORIZON,
+                      store_path: str | None = None) -> DataFrame:
     """Weekday-hour mean frames for every cell of every horizon slot: (day, hour, i, j, mean, prediction)."""
-    inp = ForecastInputs.load(spark, tables_dir, with_weather_log=False)
+    inp = ForecastInputs.load(spark, tables_dir, train, with_weather_log=False, store_path=store_path)
     slots = inp.calendar_slots(*horizon)
     pred = calendar_forecast(inp, train, slots)
     dense = densify(pred.select(*SLOT_KEY, "i", "j", F.col("mean").cast("double").alias("mean")), slots, "mean", fill=0.0)
@@ -236,10 +275,11 @@ def model_save_load(
     model_path: str | None = None,
     train=BACKTEST_TRAIN,
     test=BACKTEST_TEST,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Fit the weekday-hour-weather model, save it, load it back and predict every cell of the test slots."""
     model_path = model_path or output_dir(spark, "calendar_weather_model")
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, test, store_path=store_path)
     _fit(inp, train, fc.CALENDAR_WEATHER_LEVELS).save(model_path)
     loaded = fc.ContextModel.load(spark, model_path)
     slots = inp.calendar_slots(*test)
@@ -249,13 +289,13 @@ def model_save_load(
 
 def area_forecasts(inp: ForecastInputs, pred: DataFrame, horizon) -> DataFrame:
     """Region forecast rows (area_id, district, area_name, day yyyyMMdd, hour, car_number)."""
-    slots = inp.calendar_slots(*horizon).select(*SLOT_KEY)
-    areas = inp.areas()
-    positions = area_positions(area_cells(areas), "center")
-    at = values_at_areas(frame_entries(_sparse_prediction(pred), slots, "prediction"), positions, "prediction")
-    return at.join(areas.select("area_id", "district", "area_name"), "area_id").select(
+    days = day_sequence(*(F.lit(day).cast("date") for day in horizon))
+    areas = with_cells(inp.areas()).select("area_id", "district", "area_name", F.col("center_i").alias("i"), F.col("center_j").alias("j"))
+    wanted = areas.select("*", F.explode(days).alias("day")).select("*", F.explode(hour_sequence(*SERVICE_HOURS)).alias("hour"))
+    # An area off the grid has no cell, matches nothing and keeps a null number.
+    return wanted.join(_sparse_prediction(pred), [*SLOT_KEY, "i", "j"], "left").select(
         "area_id", "district", "area_name", ymd_key("day").alias("day"), "hour",
-        F.col("prediction").cast("int").alias("car_number"),
+        F.when(F.col("i").isNotNull(), F.coalesce("prediction", F.lit(0))).cast("int").alias("car_number"),
     )
 
 
@@ -287,10 +327,11 @@ def forecast_regions_export(
     out_path: str | None = None,
     train=FORECAST_TRAIN,
     horizon=FORECAST_HORIZON,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Fit weekday-hour-weather frames on all training days and write area forecasts of the horizon as CSV."""
     out_path = out_path or output_dir(spark, "forecast_csv")
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, store_path=store_path).at_areas()
     pred = calendar_weather_forecast(inp, train, inp.calendar_slots(*horizon))
     write_forecast_csv(area_forecasts(inp, pred, horizon), out_path)
     return read_forecast_csv(spark, out_path)
@@ -306,9 +347,10 @@ def union_forecast_runs(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 # -- features -----------------------------------------------------------------
 
-def training_table(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN) -> DataFrame:
+def training_table(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
+                   store_path: str | None = None) -> DataFrame:
     """Scaled features and labels for every training slot and cell."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, store_path=store_path)
     slots = inp.stored_slots(*train)
     dense = densify(inp.density_of(*train), slots.select(*SLOT_KEY), "cars")
     # One row per training slot, bounded by the training period.

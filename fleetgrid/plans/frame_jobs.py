@@ -14,14 +14,13 @@ from fleetgrid.operators.frames import (
     cells,
     densify,
     file_days,
-    frame_entries,
     pack_frames as pack,
-    restrict_days,
     slot_spine,
     summed_area,
 )
 from fleetgrid.operators.synthetic import sample_frames
 from fleetgrid.operators.typical import dense_estimate, fit_typical_frame
+from fleetgrid.plans.density_jobs import density_store
 from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines
 from fleetgrid.sources.workspace import output_dir
@@ -136,21 +135,21 @@ def scan_density_range(spark: SparkSession, store_path: str, first_day: str | No
 
 # -- typical frame ------------------------------------------------------------
 
-def _typical(spark: SparkSession, tables_dir: str, steps: int, train):
-    lines = fleet_lines(spark, tables_dir, with_fleet=False)
-    density = restrict_days(dens.hourly_density(lines), *train)
-    slots = slot_spine(restrict_days(file_days(lines), *train))
-    return fit_typical_frame(density, slots, steps)
+def _typical(spark: SparkSession, tables_dir: str, steps: int, train, store_path: str | None):
+    path = density_store(spark, tables_dir, *train, store_path)
+    return fit_typical_frame(store.read_density(spark, path, *train), store.read_slots(spark, path, *train).select(*SLOT_KEY), steps)
 
 
-def forecast_typical_frame(spark: SparkSession, tables_dir: str, steps: int = 10, train=TRAIN) -> DataFrame:
+def forecast_typical_frame(spark: SparkSession, tables_dir: str, steps: int = 10, train=TRAIN,
+                           store_path: str | None = None) -> DataFrame:
     """One typical frame for all slots: the geometric median of training frames after ``steps`` steps."""
-    return dense_estimate(_typical(spark, tables_dir, steps, train))
+    return dense_estimate(_typical(spark, tables_dir, steps, train, store_path))
 
 
-def training_loss_curve(spark: SparkSession, tables_dir: str, steps: int = 10, train=TRAIN) -> DataFrame:
+def training_loss_curve(spark: SparkSession, tables_dir: str, steps: int = 10, train=TRAIN,
+                        store_path: str | None = None) -> DataFrame:
     """Mean per-frame RMSE of the typical-frame estimate after each reweighting step 0..steps."""
-    return _typical(spark, tables_dir, steps, train).losses
+    return _typical(spark, tables_dir, steps, train, store_path).losses
 
 
 # -- synthetic frames ---------------------------------------------------------
@@ -163,9 +162,3 @@ def sample_synthetic_frames(spark: SparkSession, tables_dir: str, out_path: str
     samples = sample_frames(density, slots, n_samples, seed)
     samples.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def frame_entries_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sorted dense (pos, cars) entries of every stored frame, one row per slot."""
-    density, slots = _density_and_slots(spark, tables_dir)
-    return frame_entries(density, slots, "cars")

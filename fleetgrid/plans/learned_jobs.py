@@ -99,7 +99,7 @@ def predict_learned(model, cell_means: DataFrame, rows: DataFrame) -> DataFrame:
 
 def forecast_learned(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
     """GBT density regressor backtested at area centres: (day, hour, n_areas, rmse) per test slot."""
-    inp = ForecastInputs.load(spark, tables_dir)
+    inp = ForecastInputs.load(spark, tables_dir, train, test)
     model, cell_means = fit_learned(inp, train)
     pred = predict_learned(model, cell_means, _scored_rows(inp, *test))
     return region_backtest(inp, pred, test).checkpoint()
@@ -109,7 +109,7 @@ def forecast_learned(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
 
 def _real_frames(inp: ForecastInputs) -> DataFrame:
     slots = inp.stored_slots().select(*SLOT_KEY)
-    ent = frame_entries(inp.density, slots, "cars")
+    ent = frame_entries(inp.density_of(), slots, "cars")
     return ent.select(
         F.lit(1).alias("is_real"), *SLOT_KEY, F.lit(None).cast("int").alias("sample"),
         F.transform("entries", lambda e: e["v"].cast("double")).alias("values"),
@@ -117,7 +117,7 @@ def _real_frames(inp: ForecastInputs) -> DataFrame:
 
 
 def _synthetic_frames(inp: ForecastInputs, n_samples: int, seed: int) -> DataFrame:
-    samples = sample_frames(inp.density, inp.stored_slots().select(*SLOT_KEY), n_samples, seed)
+    samples = sample_frames(inp.density_of(), inp.stored_slots().select(*SLOT_KEY), n_samples, seed)
     entry = F.struct(DEFAULT_GRID.position("i", "j").alias("pos"), F.col("cars").cast("double").alias("v"))
     # One group per sample holds exactly one entry per grid cell.
     packed = samples.groupBy("sample").agg(F.array_sort(F.collect_list(entry)).alias("entries"))

@@ -132,7 +132,3 @@ def car_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.max(mileage) - F.min(mileage)).alias("km"),
         F.max(speed).alias("max_speed"),
     )
-
-
-def ingest_columns() -> list[str]:
-    return ["fleet", "source_file", "line_no", "file_day", "car_id", "date_time", "lat", "lon", "speed"]

@@ -12,7 +12,3 @@ from importlib import resources
 def load(name: str) -> str:
     """Text of the SQL file ``name``.sql in this folder."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
