@@ -2,9 +2,9 @@
 
 Every distinct line (re-delivered copies collapse) is classified:
 
-* ``kept``: valid fix and a readable time; written to ``pings``, partitioned by file day;
-* ``quarantined``: valid fix but a null or unreadable time; written to
-  ``quarantine`` with a reason, for someone to fix upstream;
+* ``kept``: valid fix and a readable time; written to ``status=kept``, partitioned by file day;
+* ``quarantined``: valid fix but a null or unreadable time; written to ``status=quarantined``
+  with the time as delivered and a reason, for someone to fix upstream;
 * ``no_fix``: dropped, its time is never looked at.
 
 Counts of lines read, distinct lines, kept, dropped and quarantined are
@@ -24,7 +24,10 @@ from fleetgrid.operators.pings import valid_fix
 from fleetgrid.sources.tables import LINE_KEY, fleet_lines
 from fleetgrid.sources.workspace import output_dir
 
-PING_COLUMNS = ["fleet", "source_file", "line_no", "file_day", "car_id", "date_time", "lat", "lon", "speed"]
+PINGS_SCHEMA = (
+    "fleet string, source_file string, line_no bigint, car_id string, date_time timestamp_ntz, lat double, lon double, "
+    "speed double, file_day date"
+)
 
 
 @dataclass
@@ -50,37 +53,30 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> IngestReport:
-    """Write ``pings`` and ``quarantine`` tables under ``out_path`` and return their paths and counts."""
+    """Write kept and quarantined lines under ``out_path`` in one pass; return the paths of both tables and the counts."""
     out_path = out_path or output_dir(spark, "ingest")
-    classified = _classified(spark, tables_dir)
-    read_obs = Observation("read")
-    observed = classified.observe(read_obs, F.count(F.lit(1)).alias("lines_read"))
-    distinct = observed.dropDuplicates(LINE_KEY)
-    class_obs = Observation("classes")
-    distinct = distinct.observe(
+    read_obs, class_obs = Observation("read"), Observation("classes")
+    observed = _classified(spark, tables_dir).observe(read_obs, F.count(F.lit(1)).alias("lines_read"))
+    distinct = observed.dropDuplicates(LINE_KEY).observe(
         class_obs,
         F.count(F.lit(1)).alias("distinct_lines"),
         F.count_if(F.col("status") == "kept").alias("kept"),
         F.count_if(F.col("status") == "no_fix").alias("dropped_no_fix"),
         F.count_if(F.col("status") == "quarantined").alias("quarantined"),
     )
-    pings = distinct.where(F.col("status") == "kept").select(
-        "fleet", "source_file", "line_no", "file_day", "car_id", F.col("ts").alias("date_time"), "lat", "lon", "speed"
+    lines = distinct.where("status != 'no_fix'").select(
+        "status", "file_day", "fleet", "source_file", "line_no", "car_id", F.col("ts").alias("date_time"), "lat", "lon", "speed",
+        F.when(F.col("status") == "quarantined", F.col("date_time")).alias("delivered_time"), "reason",
     )
-    # The line dedup has already spread rows evenly by line key; writing from
-    # those partitions keeps every task bounded even when one day holds most
-    # lines.  Sorting by day first lets each task write one day at a time.
-    (pings.sortWithinPartitions("file_day", "source_file", "line_no")
-     .write.mode("overwrite").partitionBy("file_day").parquet(f"{out_path}/pings"))
-    counts = {**read_obs.get, **class_obs.get}
-    # Quarantined lines are few; they are read again with the fix filter pushed down.
-    quarantine = _classified(spark, tables_dir).where(F.col("status") == "quarantined").dropDuplicates(LINE_KEY)
-    quarantine.select("fleet", "source_file", "line_no", "file_day", "car_id", "date_time", "lat", "lon", "reason") \
-        .write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    return IngestReport(f"{out_path}/pings", f"{out_path}/quarantine", counts)
+    # Lines of one day go to few tasks, and those of a busy day to more, so files follow the size of the data.
+    lines = lines.hint("rebalance", F.col("status"), F.col("file_day"))
+    (lines.sortWithinPartitions("status", "file_day", "source_file", "line_no")
+     .write.mode("overwrite").partitionBy("status", "file_day").parquet(out_path))
+    return IngestReport(f"{out_path}/status=kept", f"{out_path}/status=quarantined", {**read_obs.get, **class_obs.get})
 
 
 def ingest_fleet_pings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Ingest both fleets and return the written pings table."""
     report = ingest(spark, tables_dir, out_path)
-    return spark.read.parquet(report.pings_path).select(*PING_COLUMNS)
+    pings = spark.read.schema(PINGS_SCHEMA).parquet(report.pings_path)
+    return pings.select("fleet", "source_file", "line_no", "file_day", "car_id", "date_time", "lat", "lon", "speed")

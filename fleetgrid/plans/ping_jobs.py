@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetgrid.functions.grid import DEFAULT_GRID
 from fleetgrid.functions.times import file_day_of, parse_ping_time, shard_of
 from fleetgrid.operators import pings as pg
 from fleetgrid.operators.frames import restrict_days
-from fleetgrid.sources.tables import LINE_KEY, FLEETS, dedup_lines, fleet_lines, read_fleet
+from fleetgrid.sources.csv_files import read_csv_by_name
+from fleetgrid.sources.tables import FLEET_SCHEMAS, FLEETS, LINE_KEY, dedup_lines, fleet_lines, read_fleet
 
 PING_COLUMNS = ["fleet", "source_file", "line_no", "car_id", "date_time", "lat", "lon"]
 
@@ -39,6 +42,20 @@ def scan_ecar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_lines(read_fleet(spark, tables_dir, "ecar"))
 
 
+def scan_fleet_csv(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Delivered CSV lines of all fleets, with fixed types bound by header name; ``folders`` maps a fleet to its files.
+
+    Columns that a fleet doesn't have are null in its lines.
+    """
+    parts = []
+    for fleet, folder in folders.items():
+        schema = T.StructType([T.StructField("line_no", T.LongType()), *FLEET_SCHEMAS[fleet].fields])
+        parts.append(read_csv_by_name(spark, folder, schema).withColumn("fleet", F.lit(fleet)))
+    every = dict.fromkeys(name for fleet in FLEETS for name in FLEET_SCHEMAS[fleet].names)
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return lines.select("fleet", "source_file", "line_no", *every)
+
+
 def scan_day_shards(
     spark: SparkSession,
     tables_dir: str,
