@@ -58,7 +58,7 @@ class Passages:
 
     def hits(self, data: np.ndarray, step: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
         """Passage and diagonal of every q-gram that the data share with a passage."""
-        items, diagonals = [], []
+        items, diagonals = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(data), step):
             hashes = gram_hashes(data[at : at + step + Q - 1])
             maybe = np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)])
