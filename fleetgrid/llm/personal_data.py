@@ -24,7 +24,18 @@ HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+WORD_END = re.compile(r"[A-Z0-9](?![A-Za-z0-9])")
+ACCOUNT_SIZES = {
+    country: int(listed[:2])
+    for listed in (
+        "15 NO", "16 BE", "18 DK FI FK FO GL NL SD", "19 MK SI", "20 AT BA EE KZ LT LU MN XK", "21 CH HR LI LV",
+        "22 BG BH CR DE GB GE IE ME RS VA", "23 AE GI IL IQ OM SO SV TL", "24 AD CZ ES MD PK RO SA SE SK TN VG",
+        "25 LY PT ST", "26 IS TR", "27 BI DJ FR GR IT MC MR SM", "28 AL AZ BY CY DO GT HN HU LB NI PL",
+        "29 BR EG PS QA UA", "30 JO KW MU YE", "31 MT SC", "32 LC", "33 RU",
+    )
+    for country in listed[3:].split()
+}
 LOGIN = re.compile(r"[^\s/@:\"'<>]+:[^\s/@\"'<>]+@[^\s/\"'<>]+")
 
 Span = tuple[str, int, int]
@@ -54,6 +65,22 @@ def is_account(text: str) -> bool:
     return int("".join(str(int(x, 36)) for x in bare[4:] + bare[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int) -> int | None:
+    """Where the bank account number that begins at ``start`` ends, if there is one.
+
+    The country gives the length, as words in capitals or numbers may follow.  For a country without a known
+    length it is the longest reading up to the end of a word whose check digits are right.
+    """
+    if not (m := ACCOUNT.match(text, start)):
+        return None
+    ends = [x.end() for x in WORD_END.finditer(text, start, m.end() + 1) if x.end() <= m.end()]
+    for end in reversed(ends):
+        size = len(text[start:end].replace(" ", ""))
+        if size == ACCOUNT_SIZES.get(text[start : start + 2], max(size, 15)) and is_account(text[start:end]):
+            return end
+    return None
+
+
 def find_spans(text: str) -> list[Span]:
     """(kind, start, end) of all personal data in the text, by kind as listed in ``KINDS``, then start.
 
@@ -87,10 +114,9 @@ def find_spans(text: str) -> list[Span]:
                 free["card"] = m.end()
                 if 16 <= len(digits := digits_of(m[0])) <= 19 and passes_luhn(digits):
                     found.append(("card", at, m.end()))
-            if at - 2 >= free["account"] and not (at > 2 and text[at - 3].isalnum()) and (m := ACCOUNT.match(text, at - 2)):
-                if is_account(m[0]):
-                    found.append(("account", m.start(), m.end()))
-                    free["account"] = m.end()
+            if at - 2 >= free["account"] and not (at > 2 and text[at - 3].isalnum()) and (stop := account_end(text, at - 2)):
+                found.append(("account", at - 2, stop))
+                free["account"] = stop
     return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
