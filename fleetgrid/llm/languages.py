@@ -21,6 +21,7 @@ from fleetgrid.llm.storage import stored
 
 GRAMS, BITS = (2, 3, 4), 15
 LETTER = re.compile(r"[^\W\d_]")
+JUDGED = 64
 
 
 def presence(text: str | None) -> np.ndarray:
@@ -41,10 +42,14 @@ def presence(text: str | None) -> np.ndarray:
 
 @dataclass
 class KernelRidge:
-    """``weights``: what each n-gram adds for each language, all landmarks taken together."""
+    """``weights``: what each n-gram adds for each language, all landmarks taken together.
+
+    ``least``: a text whose best value is below it is in none of the languages.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    least: float = -np.inf
 
     def values(self, texts: np.ndarray) -> np.ndarray:
         """Regression values (texts x languages) of presence rows: about 1 for a text's own language, -1 for others."""
@@ -74,6 +79,33 @@ def train(bits: np.ndarray, languages: list[str], landmarks: int = 256, ridge: f
     return KernelRidge(names, (chosen.T @ solved).astype(np.float32))
 
 
+def least_value(bits: np.ndarray, languages: list[str]) -> float:
+    """A third of the best value that 99 % of the labelled texts reach when they are held out of training.
+
+    Texts in other languages have values around 0.  Every fifth text is held out; those of under ``JUDGED``
+    n-grams don't count.
+    """
+    held = np.arange(len(bits)) % 5 == 0
+    rows = np.unpackbits(bits[held], axis=1)
+    rows = rows[rows.sum(axis=1) >= JUDGED]
+    model = train(bits[~held], [x for x, out in zip(languages, held) if not out])
+    return float(np.quantile(model.values(rows).max(axis=1), 0.01)) / 3 if len(rows) and model.languages else -np.inf
+
+
+def fits(model: KernelRidge, text: str, n_grams: int, best: float) -> bool:
+    """Whether a text can be in a learned language; under ``JUDGED`` n-grams, if a quarter of what it shows are letters.
+
+    In a text that mixes languages each speaks against the other, so one of its eighths is enough.
+    """
+    if best >= model.least:
+        return True
+    if n_grams < JUDGED:
+        return 4 * len(LETTER.findall(text)) >= len("".join(text.split()))
+    size = -(-len(text) // 8)
+    parts = np.array([presence(text[at : at + size]) for at in range(0, len(text), size)])
+    return bool((model.values(parts[parts.sum(axis=1) >= JUDGED]) >= model.least).any())
+
+
 def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[str]]:
     """Packed presence rows and languages of at most ``most`` texts, as many of each language as there are."""
 
@@ -98,15 +130,17 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
 
 
 def predict(model: KernelRidge, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text; ``und`` and 0 for a text without letters."""
+    """Language and score of each text; ``und`` and 0 for a text without letters or below the model's least value."""
     names, scores = ["und"] * len(texts), np.zeros(len(texts))
     lettered = [i for i, x in enumerate(texts) if model.languages and x and LETTER.search(x)]
     for at in range(0, len(lettered), 64):
         some = lettered[at : at + 64]
-        values = 4 * model.values(np.array([presence(texts[i]) for i in some]))
+        rows = np.array([presence(texts[i]) for i in some])
+        values = 4 * model.values(rows)
         odds = np.exp(values - values.max(axis=1, keepdims=True))
-        for i, best, score in zip(some, values.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)):
-            names[i], scores[i] = model.languages[best], min(1.0, score)
+        for i, n_grams, row, score in zip(some, rows.sum(axis=1), values, odds.max(axis=1) / odds.sum(axis=1)):
+            if fits(model, texts[i], n_grams, row.max() / 4):
+                names[i], scores[i] = model.languages[row.argmax()], min(1.0, score)
     return names, scores
 
 
@@ -129,12 +163,22 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, most_labelled:
 
 
 def in_learned_language(documents: DataFrame, labelled: DataFrame, most_labelled: int = 2000) -> DataFrame:
-    """The documents that ``identify_languages`` gives a language, with all their columns."""
-    model = train(*labelled_sample(labelled, most_labelled))
+    """The documents in one of the labelled languages, with all their columns.
+
+    Texts that are null, have no letter or are like no labelled text go.  A text of a few words tells too little of
+    its language: it stays unless it is mostly digits and signs.  With no labels every text with a letter stays.
+    """
+    sample = labelled_sample(labelled, most_labelled)
+    model = train(*sample)
+    model.least = least_value(*sample)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predict(model, batch.column(batch.schema.get_field_index("text")).to_pylist())
-            yield batch.filter(pa.array([x != "und" for x in names], pa.bool_()))
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            if model.languages:
+                known = [x != "und" for x in predict(model, texts)[0]]
+            else:
+                known = [bool(x and LETTER.search(x)) for x in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
