@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.storage import stored
@@ -64,11 +64,14 @@ def unit_rows(bits: np.ndarray) -> np.ndarray:
 
 
 def train(bits: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> KernelRidge:
-    """Fit on presence rows, packed eight to a byte, and their languages; only the landmarks are unpacked at once."""
+    """Fit on presence rows, packed eight to a byte, and their languages; only the landmarks are unpacked at once.
+
+    There are at least two landmarks for each language, as far as there are texts.
+    """
     names = sorted(set(languages))
     if not names:
         return KernelRidge([], np.zeros((1 << BITS, 0), np.float32))
-    chosen = unit_rows(bits[np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int)])
+    chosen = unit_rows(bits[np.linspace(0, len(bits) - 1, min(max(landmarks, 2 * len(names)), len(bits))).astype(int)])
     blocks = [unit_rows(bits[at : at + 128]) @ chosen.T for at in range(0, len(bits), 128)]
     kernel, among = np.concatenate(blocks).astype(np.float64), (chosen @ chosen.T).astype(np.float64)
     of = np.array([names.index(x) for x in languages])
@@ -107,7 +110,11 @@ def fits(model: KernelRidge, text: str, n_grams: int, best: float) -> bool:
 
 
 def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[str]]:
-    """Packed presence rows and languages of at most ``most`` texts, as many of each language as there are."""
+    """Packed presence rows and languages of ``most`` texts, as many of each language as there are.
+
+    Every language counts, and 16 texts of each are taken even if that makes more than ``most``.  They are those with
+    the least hash of doc_id.  So that no task sorts a whole language, hashes far above the expected place are left out first.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,13 +122,15 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())], ["lang", "bits"])
 
     known = documents.where("lang IS NOT NULL AND doc_id IS NOT NULL AND length(text) > 0").select("doc_id", "lang")
-    names = [x[0] for x in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most // 16).select("lang").collect()]
-    if not names:
+    counts = known.groupBy("lang").count().collect()
+    if not counts:
         return np.zeros((0, (1 << BITS) // 8), np.uint8), []
-    parts = [known.where(F.col("lang") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // len(names)) for x in names]
-    chosen = parts[0]
-    for part in parts[1:]:
-        chosen = chosen.union(part)
+    each = max(most // len(counts), 16)
+    sizes = known.sparkSession.createDataFrame([(x["lang"], (each + 8 * each**0.5 + 32) / x["count"]) for x in counts], "lang string, share double")
+    place = F.xxhash64("doc_id")
+    low = known.join(F.broadcast(sizes), "lang").where(place / 2.0**64 + 0.5 <= F.col("share"))
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id")))
+    chosen = ranked.where(F.col("rank") <= each).select("doc_id", "lang")
     chosen = stored(chosen, "language-sample")
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     rows = texts.mapInArrow(extract, "lang string, bits binary").toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")])
@@ -147,8 +156,8 @@ def predict(model: KernelRidge, texts: list[str | None]) -> tuple[list[str], np.
 def identify_languages(documents: DataFrame, labelled: DataFrame, most_labelled: int = 2000) -> DataFrame:
     """Rows (doc_id, lang_pred, score): the language of each whole text, and a score from 0 to 1.
 
-    ``documents`` needs ``doc_id`` and ``text``; ``labelled`` has doc_id, text and lang, and at most
-    ``most_labelled`` of its texts, chosen by a hash of doc_id, are learned from.  A text that is null or has no
+    ``documents`` needs ``doc_id`` and ``text``; ``labelled`` has doc_id, text and lang, and about
+    ``most_labelled`` of its texts, chosen by a hash of doc_id, are learned from, or 16 of each language if that is more.  A text that is null or has no
     letter is ``und``, with score 0; so is every text if there is nothing to learn from.
     """
     model = train(*labelled_sample(labelled, most_labelled))
