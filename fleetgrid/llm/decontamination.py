@@ -39,13 +39,14 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Passages with the edits allowed in each, and an index of their q-grams."""
+    """Passages with the edits allowed in each, none under ``min_chars`` characters, and an index of their q-grams."""
 
-    def __init__(self, texts: list[bytes], edit_percent: float):
+    def __init__(self, texts: list[bytes], edit_percent: float, min_chars: int = 0):
         self.texts = texts
         sizes = np.array([len(x) for x in texts], np.int64)
         grams = sizes - Q + 1
         self.edits = np.maximum(0, np.minimum(sizes * edit_percent // 100, (grams - 4) // Q)).astype(np.int64)
+        self.edits[[len(x.decode()) < min_chars for x in texts]] = 0
         self.least = grams - Q * self.edits
         hashes = [gram_hashes(np.frombuffer(x, np.uint8)) for x in texts]
         found = np.concatenate(hashes)
@@ -108,12 +109,12 @@ def least_edits(passage: bytes, text: bytes, low: int, width: int) -> int:
     return int(cost[:-1].min())
 
 
-def blocks_of(benchmark: DataFrame, min_chars: int, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
-    """Items (item_id, text) in blocks of at most ``block_bytes``, or of one item."""
+def blocks_of(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
+    """Items (item_id, text) of ``Q`` bytes or more in blocks of at most ``block_bytes``, or of one item."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         passage = plain(text)
-        if len(passage.decode()) < min_chars:
+        if len(passage) < Q:
             continue
         if block and size + len(passage) > block_bytes:
             yield block
@@ -142,9 +143,9 @@ def find_passages(
     """Rows (doc_id, item_id, edits): which documents hold which benchmark items, with how many edits.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.  Case and runs of
-    white space don't count.  An item may be changed by ``edit_percent`` of its length.  Items of under
-    ``min_chars`` characters, null and empty ones are too common to tell a leak and find nothing.  Repeated
-    rows of either table are reported as often as they occur.  The benchmark goes to the tasks in blocks of
+    white space don't count.  An item may be changed by ``edit_percent`` of its length, but not at all if it
+    has under ``min_chars`` characters.  Null and empty items and those of under ``Q`` bytes, a word or two, are too
+    common to tell a leak and find nothing.  Repeated rows of either table are reported as often as they occur.  The benchmark goes to the tasks in blocks of
     at most ``block_bytes`` (or one item); each block is held against all documents, without a shuffle.
     """
     id_type = benchmark.schema["item_id"].dataType
@@ -153,7 +154,7 @@ def find_passages(
 
     def against(block: list[tuple[object, bytes]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = Passages([x for _, x in block], edit_percent)
+            passages = Passages([x for _, x in block], edit_percent, min_chars)
             for batch in batches:
                 found = list(in_portions(passages, batch.column(1).to_pylist()))
                 columns = [
@@ -165,7 +166,7 @@ def find_passages(
 
         return texts.mapInArrow(find, schema)
 
-    frames = [against(x) for x in blocks_of(benchmark, min_chars, block_bytes)]
+    frames = [against(x) for x in blocks_of(benchmark, block_bytes)]
     return reduce(DataFrame.unionAll, frames) if frames else texts.sparkSession.createDataFrame([], schema)
 
 
@@ -176,7 +177,7 @@ def without_passages(
 
     def clean(block: list[tuple[object, bytes]], before: DataFrame) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = Passages([x for _, x in block], edit_percent)
+            passages = Passages([x for _, x in block], edit_percent, min_chars)
             for batch in batches:
                 texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
                 leaks = {x[0] for x in in_portions(passages, texts)}
@@ -185,6 +186,6 @@ def without_passages(
         return before.mapInArrow(keep, documents.schema)
 
     left = documents
-    for block in blocks_of(benchmark, min_chars, block_bytes):
+    for block in blocks_of(benchmark, block_bytes):
         left = clean(block, left)
     return left
