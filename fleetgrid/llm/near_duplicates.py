@@ -236,11 +236,32 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _numbered_texts(documents: DataFrame) -> DataFrame | None:
+    """(doc_id, text_key, number) of every distinct text, numbered by doc_id; None if no doc_id has different texts."""
+    keys = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"))
+    clashes = keys.groupBy("doc_id").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    if clashes.isEmpty():
+        return None
+    ordered = keys.distinct().orderBy("doc_id", "text_key")
+    return stored(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+
+
 def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group of near duplicates, with all columns; of rows that repeat a doc_id one stays.
+    """One document of every group of near duplicates, with all columns; of rows that repeat doc_id and text one stays.
 
-    Only ids of the documents that go are joined with the texts.  Rows without doc_id stay.
+    Different texts with the same doc_id are different documents.  Only ids of the documents that go are joined
+    with the texts.  Rows without doc_id stay.
     """
+    numbers = _numbered_texts(documents)
+    if numbers is not None:
+        keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct(*documents.columns).alias("row"))
+        numbered = keyed.join(numbers, ["doc_id", "text_key"], "left").select(F.col("number").alias("doc_id"), "text", "row")
+        return _one_of_each_id(stored(numbered, "numbered-documents"), words, percent).select("row.*")
+    return _one_of_each_id(documents, words, percent)
+
+
+def _one_of_each_id(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``one_of_each`` for documents in which a doc_id stands for one text."""
     groups = stored(near_duplicates(documents, words, percent), "duplicate-groups")
     left = documents.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
