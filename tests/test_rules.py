@@ -10,7 +10,7 @@ from made_tables import DAY_FILE, pings_of, write_lines
 from pyspark.sql import types as T
 
 from fleetgrid.operators import forecast, metrics
-from fleetgrid.plans import area_jobs, density_jobs, feed_jobs, forecast_jobs
+from fleetgrid.plans import area_jobs, density_jobs, feed_jobs, forecast_jobs, learned_jobs
 from fleetgrid.sources.csv_files import read_csv_by_name
 
 DAY = date(2019, 4, 3)
@@ -127,3 +127,9 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text("car_id,lon\n009,3.5\n")
     with pytest.raises(ValueError, match="c.csv has no column lat"):
         read_csv_by_name(spark, str(tmp_path), schema)
+
+
+def test_learned_forecast_boosts_for_thirty_rounds(spark, sf0001):
+    inputs = learned_jobs.ForecastInputs.load(spark, sf0001, learned_jobs.BACKTEST_TRAIN, learned_jobs.BACKTEST_TEST)
+    model, _ = learned_jobs.fit_learned(inputs, max_depth=1)
+    assert model.stages[-1].getNumTrees == 30
