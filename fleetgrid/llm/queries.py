@@ -11,6 +11,7 @@ from fleetgrid.llm import (
     decontamination,
     host_quality,
     languages,
+    mixing,
     near_duplicates,
     packing,
     personal_data,
@@ -18,8 +19,9 @@ from fleetgrid.llm import (
     token_counts,
     token_files,
     toxicity,
+    whitening,
 )
-from fleetgrid.llm.storage import documents
+from fleetgrid.llm.storage import documents, stored
 from fleetgrid.sources.tables import read_table
 from fleetgrid.sources.workspace import output_dir
 
@@ -103,3 +105,19 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return _span_digest(personal_data.find_personal_data(documents(spark, tables_dir)), ("email", "ip", "card", "phone"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its four leading principal directions, scaled to a variance of one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of half as many words again takes from every document, beside its source's size and target.
+
+    Documents alike in id, size and source are one line, which counts the words of all of them.
+    """
+    drawn = stored(mixing.draw_documents(documents(spark, tables_dir)).drop("text"), "drawn-documents")
+    line = ["doc_id", "size", "source_size", "target"]
+    mixed = mixing.mix_documents(drawn).select(*line, F.col("size").alias("taken"))
+    return mixed.unionByName(drawn.select(*line, F.lit(0).alias("taken"))).groupBy(*line).agg(F.sum("taken").alias("taken"))
