@@ -7,12 +7,13 @@ projects every row on them.  No task holds more than some blocks of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
+from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,43 +21,51 @@ from fleetgrid.llm.storage import stored
 from fleetgrid.llm.vectors import whole_vectors
 
 SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
-# monotonically_increasing_id() has the number of the task above these bits, and that of the row in them.
-ROW_BITS = 33
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """The rows in a stored table, numbered from 0 without gaps in a column ``at``."""
-    table = stored(rows.withColumn("at", F.monotonically_increasing_id()), "numbered-vectors")
-    part = F.shiftright("at", ROW_BITS)
-    counts = sorted(table.groupBy(part.alias("part")).count().collect())
-    gaps, rows_before = [], 0
-    for number, count in counts:
-        gaps.append((number, (number << ROW_BITS) - rows_before))
-        rows_before += count
+# A block's number has that of the task above these bits, until gaps are closed.
+BLOCK_BITS = 33
+
+
+def _in_blocks(rows: DataFrame, height: int) -> DataFrame:
+    """Rows (vec_id, x) in a stored table of blocks (at, ids, x) of up to ``height`` rows, numbered from 0 without gaps."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << BLOCK_BITS
+        for batch in batches:
+            for start in range(0, batch.num_rows, height):
+                part = batch.slice(start, height)
+                x = part["x"].flatten().to_numpy().astype("<i8").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part["vec_id"].to_pylist()], pa.list_(pa.int64())), pa.array([x])], ["at", "ids", "x"])
+                at += 1
+
+    blocks = stored(rows.mapInArrow(pack, "at long, ids array<long>, x binary"), "vector-blocks")
+    task = F.shiftright("at", BLOCK_BITS)
+    gaps, before = [], 0
+    for number, count in sorted(blocks.groupBy(task.alias("task")).count().collect()):
+        gaps.append((number, (number << BLOCK_BITS) - before))
+        before += count
     # One line for each task that wrote the table.
-    gap = table.sparkSession.createDataFrame(gaps, "part long, gap long")
-    return table.withColumn("part", part).join(F.broadcast(gap), "part").withColumn("at", F.col("at") - F.col("gap")).drop("part", "gap")
+    gap = blocks.sparkSession.createDataFrame(gaps, "task long, gap long")
+    return blocks.withColumn("task", task).join(F.broadcast(gap), "task").select((F.col("at") - F.col("gap")).alias("at"), "ids", "x")
 
 
-def _block_matrix(rows: DataFrame, height: int, width: int, block: int) -> BlockMatrix:
-    """Rows (index, vector) as a matrix of square blocks."""
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector"), height, width).toBlockMatrix(block, block)
+def _centred(blocks: DataFrame, mean: np.ndarray, height: int) -> BlockMatrix:
+    """The vectors of a table of blocks less their mean, as a block matrix one block wide."""
 
+    def block(row) -> tuple[tuple[int, int], DenseMatrix]:
+        x = np.frombuffer(row.x, "<i8").reshape(-1, len(mean)) - mean
+        return (row.at, 0), DenseMatrix(*x.shape, x.ravel(), isTransposed=True)
 
-def _scatter(matrix: BlockMatrix) -> np.ndarray:
-    """The transpose times the matrix, added up over as many tasks as there are blocks of rows."""
-    blocks = -(-matrix.numRows() // matrix.rowsPerBlock)
-    product = matrix.transpose()._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, blocks)
-    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
+    return BlockMatrix(blocks.select("at", "x").rdd.map(block), height, len(mean), height * blocks.count(), len(mean))
 
 
-def _rows_of(matrix: BlockMatrix) -> DataFrame:
-    """Rows (at, z) of a block matrix, as arrays."""
-    rows = MLUtils.convertVectorColumnsToML(callMLlibFunc("getIndexedRows", matrix.toIndexedRowMatrix()._java_matrix_wrapper._java_model), "vector")
-    return rows.select(F.col("index").alias("at"), vector_to_array("vector").alias("z"))
+def _scatter(matrix: BlockMatrix) -> np.ndarray:
+    """The transpose times the matrix, added up over many tasks before the last."""
+    splits = min(matrix.numRowBlocks, matrix.blocks.getNumPartitions())
+    product = matrix.transpose()._java_matrix_wrapper.call("multiply", matrix._java_matrix_wrapper._java_model, splits)
+    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
-def whiten(embeddings: DataFrame, components: int = 4, steps: float = 256, block: int = 1024) -> DataFrame:
+def whiten(embeddings: DataFrame, components: int = 4, steps: float = 256, height: int = 1024) -> DataFrame:
     """Every vector projected on the leading principal directions, each scaled to a variance of one.
 
     ``embeddings`` needs ``vec_id`` and ``embedding``; other columns are not read.  Components are rounded down
@@ -67,46 +76,45 @@ def whiten(embeddings: DataFrame, components: int = 4, steps: float = 256, block
     One row per vector and component: ``n`` distinct vectors, ``deviation`` the sum over dimensions of
     (n * x - sum of x)^2 (null if beyond a long), ``whitened`` the scaled projection, ``explained`` the component's share
     of the variance, and ``identity_error`` how far the covariance of all ``whitened`` values is from the identity.
-    Directions in which the distinct vectors don't vary are left out.
+    Directions in which the distinct vectors don't vary are left out.  Blocks have up to ``height`` rows.
     """
     spark = embeddings.sparkSession
     whole, width = whole_vectors(embeddings, steps, "vec_id")
     if width == 0:
         return spark.createDataFrame([], SCHEMA)
-    rows = _numbered(whole)
-    fitted = stored(rows.dropDuplicates(["x"]), "distinct-vectors")
+    fitted = stored(whole.dropDuplicates(["x"]), "distinct-vectors")
     # A decimal, as a sum of longs may exceed a long.
     totals = fitted.agg(F.count("*"), *(F.sum(F.col("x")[d].cast("decimal(20,0)")) for d in range(width))).first()
     n, sums = totals[0], [int(s) for s in totals[1:]]
-    means = F.lit([s / n for s in sums])
-
-    def centred(table: DataFrame) -> DataFrame:
-        vector = array_to_vector(F.zip_with("x", means, lambda x, mean: x - mean))
-        return table.select(F.col("at").alias("index"), vector.alias("vector"))
+    mean = np.array([s / n for s in sums])
 
-    height = rows.count()
-    scatter = _scatter(_block_matrix(centred(fitted), height, width, block))
-    values, vectors = np.linalg.eigh(scatter / n)
+    # Products read their factors several times.  Blocks lost with an executor are made again from the stored table.
+    fit = _centred(_in_blocks(fitted, height), mean, height).persist(StorageLevel.MEMORY_AND_DISK)
+    values, vectors = np.linalg.eigh(_scatter(fit) / n)
     order = [k for k in np.argsort(-values)[:components] if values[k] > width * np.finfo(float).eps * max(values.max(), 0)]
     if not order:
         return spark.createDataFrame([], SCHEMA)
-    to_white = vectors[:, order] / np.sqrt(values[order])
-    factors = spark.createDataFrame([(d, Vectors.dense(row)) for d, row in enumerate(to_white)], ["index", "vector"])
-    projected = _block_matrix(centred(rows), height, width, block).multiply(_block_matrix(factors, width, len(order), block))
-    white = stored(_rows_of(projected), "whitened")
-
-    # A row at the very mean is all zeros, which a block matrix may leave out.
-    no_move = F.lit([0.0] * len(order))
-    pairs = [(a, b) for a in range(len(order)) for b in range(a + 1)]
-    fitted_white = fitted.select("at").join(white, "at", "left").select(F.coalesce("z", no_move).alias("z"))
-    spread = fitted_white.agg(*(F.covar_pop(F.col("z")[a], F.col("z")[b]) for a, b in pairs)).first()
-    error = float(max(abs(value - (a == b)) for value, (a, b) in zip(spread, pairs)))
-
-    off = F.zip_with("x", F.lit(sums), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n), x), s))
-    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-    shares = F.lit([float(values[k] / values.sum()) for k in order])
-    found = rows.select("at", "vec_id", deviation.alias("deviation")).join(white, "at", "left").select("*", F.posexplode(F.coalesce("z", no_move)).alias("k", "whitened"))
-    return found.select(
-        "vec_id", (F.col("k") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
-        shares[F.col("k")].alias("explained"), F.lit(error).alias("identity_error"),
-    )
+    scaled = vectors[:, order] / np.sqrt(values[order])
+    to_white = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(*scaled.shape, scaled.ravel(), isTransposed=True))], 1), width, len(order))
+    error = float(np.abs(_scatter(fit.multiply(to_white)) / n - np.eye(len(order))).max())
+
+    fit._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+    # Sums wrap around in a long, and so do differences from them; those that fit come out right.
+    wrapped = np.array([s % 2**64 for s in sums], np.uint64).astype(np.int64)
+    explained = values[order] / values.sum()
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, x, z in zip(*(batch[name].to_pylist() for name in ("ids", "x", "z"))):
+                x, z = np.frombuffer(x, "<i8").reshape(-1, width), np.frombuffer(z).reshape(-1, len(order))
+                too_large = ((x - mean) ** 2).sum(1) * float(n) ** 2 >= 2**63
+                deviation = pa.array(((n * x - wrapped) ** 2).sum(1), mask=too_large)
+                for k in range(len(order)):
+                    same = [np.full(len(ids), value) for value in (k + 1, n, explained[k], error)]
+                    columns = [ids, same[0].astype(np.int32), same[1], deviation, z[:, k], *same[2:]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [field.split()[0] for field in SCHEMA.split(", ")])
+
+    blocks = _in_blocks(whole, height)
+    white = _centred(blocks, mean, height).multiply(to_white).blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes()))
+    return blocks.join(spark.createDataFrame(white, "at long, z binary"), "at").select("ids", "x", "z").mapInArrow(rows_of, SCHEMA)

@@ -76,7 +76,7 @@ def test_hard_negatives_of_odd_rows(spark, odd_vectors):
 
 def test_whitening_matches_a_local_computation(spark, clustered):
     ids, vectors, _ = clustered
-    rows = whitening.whiten(_frame(spark, zip(*clustered)), block=100).toPandas()
+    rows = whitening.whiten(_frame(spark, zip(*clustered)), height=100).toPandas()
     x = np.floor(256 * vectors.astype(float)).astype(np.int64)
     fitted = np.unique(x, axis=0)
     n, sums = len(fitted), fitted.sum(0)
