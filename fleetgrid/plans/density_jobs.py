@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.times import file_day_of
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.frames import days_between, file_days, restrict_days, slot_spine
 from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines, read_table
-from fleetgrid.sources.workspace import output_dir
+from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
 
 def hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,19 +36,19 @@ def approx_hourly_density(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return dens.approx_hourly_density(fleet_lines(spark, tables_dir, with_fleet=False), rsd=rsd)
 
 
-def density_store(
-    spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None, store_path: str | None = None
-) -> str:
-    """Folder of a density store with the delivered file days of a range.
+def lines_of_days(spark: SparkSession, tables_dir: str, first_day: str | None, last_day: str | None) -> DataFrame:
+    """Delivered lines whose file day lies in the range; only these days' files are read if tables are partitioned."""
+    return restrict_days(fleet_lines(spark, tables_dir, with_fleet=False, with_day=True), first_day, last_day, "file_day").drop("file_day")
 
-    That is ``store_path`` if given; otherwise those days are counted into a fresh store.
-    """
-    if store_path is None:
-        store_path = output_dir(spark, "density_store")
-        lines = fleet_lines(spark, tables_dir, with_fleet=False).withColumn("file_day", file_day_of("source_file"))
-        lines = restrict_days(lines, first_day, last_day, "file_day").drop("file_day")
-        store.write_density_store(dens.hourly_density(lines), slot_spine(file_days(lines)), store_path)
-    return store_path
+
+def density_of_days(
+    spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None, store_path: str | None = None
+) -> DataFrame:
+    """Density of the file days in a range: read from the store at ``store_path``, or else counted once and checkpointed."""
+    if store_path is not None:
+        return store.read_density(spark, store_path, first_day, last_day)
+    ensure_checkpoint_dir(spark)
+    return dens.hourly_density(lines_of_days(spark, tables_dir, first_day, last_day)).checkpoint()
 
 
 def build_density_store(
@@ -66,14 +65,12 @@ def build_density_store(
     stored density of the range, read back from the store.
     """
     store_path = store_path or output_dir(spark, "density_store")
-    lines = fleet_lines(spark, tables_dir, with_fleet=False)
-    lines = restrict_days(lines.withColumn("file_day", file_day_of("source_file")), first_day, last_day, "file_day")
+    lines = lines_of_days(spark, tables_dir, first_day, last_day)
     if first_day is not None and last_day is not None:
         days = days_between(spark, first_day, last_day)
     else:
         days = file_days(lines)
-    density = dens.hourly_density(lines.drop("file_day"))
-    store.write_density_store(density, slot_spine(days), store_path)
+    store.write_density_store(dens.hourly_density(lines), slot_spine(days), store_path)
     return store.read_density(spark, store_path, first_day, last_day)
 
 
@@ -98,11 +95,10 @@ def refresh_late_days(
     the density of the affected days (empty when none).
     """
     store_path = store_path or output_dir(spark, "density_store")
-    affected = late_days(read_table(spark, tables_dir, "shard_files"), cutoff)
-    lines = fleet_lines(spark, tables_dir, with_fleet=False).withColumn("file_day", file_day_of("source_file"))
-    # Affected days are a handful of calendar days; adaptive execution turns
-    # this semi-join into a broadcast once it has measured that side.
-    lines = lines.join(affected.withColumnRenamed("day", "file_day"), "file_day", "left_semi")
+    # At most one row per calendar day; as plain values they choose the files to read where tables are partitioned by day.
+    days = [row.day for row in late_days(read_table(spark, tables_dir, "shard_files"), cutoff).collect()]
+    affected = spark.createDataFrame([(day,) for day in days], "day date")
+    lines = fleet_lines(spark, tables_dir, with_fleet=False, with_day=True).where(F.col("file_day").isin(days))
     density = dens.hourly_density(lines.drop("file_day"))
     store.write_density_store(density, slot_spine(affected), store_path)
     stored = spark.read.schema(store.DENSITY_SCHEMA).parquet(f"{store_path}/density")

@@ -4,10 +4,11 @@ Periods default to the delivered data: training on 2019-04-01..04-28 and
 testing on 04-29..05-05 for backtests; training on 04-01..05-05 and
 forecasting 05-06..05-19 for forecasts.  Every period starts on a Monday.
 
-Every job reads hourly density from a store partitioned by day, and only the
-days it needs.  Pass ``store_path`` to use a store that is there already;
-without it the days in question are first counted into a fresh one.  Scores of
-target areas read density only at the cells that areas lie in.
+Every job needs hourly density of some days.  Pass ``store_path`` to read it from
+a density store, and only these days' partitions; without it the days are
+counted from the delivered lines.  Training slots are the service hours of every
+calendar day of a period; a day without files has empty frames.  Scores of target
+areas read density only at the cells that areas lie in.
 """
 
 from __future__ import annotations
@@ -35,8 +36,7 @@ from fleetgrid.operators.frames import (
 from fleetgrid.operators.pings import SERVICE_HOURS
 from fleetgrid.operators.regions import areas_per_cell, with_cells
 from fleetgrid.operators.weather import weather_day_codes, with_weather
-from fleetgrid.plans.density_jobs import density_store
-from fleetgrid.sources import store
+from fleetgrid.plans.density_jobs import density_of_days
 from fleetgrid.sources.tables import fleet_lines, read_table
 from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
@@ -59,44 +59,37 @@ FORECAST_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class ForecastInputs:
-    """Stored density, weather codes and target areas that forecasts read.
+    """Density, weather codes and target areas that forecasts read.
 
     With ``cells``, density is read at these cells only.
     """
 
     spark: SparkSession
     tables_dir: str
-    store_path: str
+    density: DataFrame
     codes: DataFrame
     cells: DataFrame | None = None
 
     @staticmethod
     def load(spark: SparkSession, tables_dir: str, *periods: tuple[str, str], with_weather_log: bool = True,
              store_path: str | None = None) -> "ForecastInputs":
-        """Inputs from the density store at ``store_path``.
-
-        Without one, the file days from the first to the last day of ``periods`` are counted into a fresh store.
-        """
+        """Inputs with density from the first to the last day of ``periods``, or of all days without any."""
         ensure_checkpoint_dir(spark)
         days = sorted(day for period in periods for day in period) or [None]
-        path = density_store(spark, tables_dir, days[0], days[-1], store_path)
+        density = density_of_days(spark, tables_dir, days[0], days[-1], store_path)
         if with_weather_log:
             codes = weather_day_codes(read_table(spark, tables_dir, "weather_log"))
         else:
             codes = spark.createDataFrame([], "date date, weather_condition string, is_dry int, is_rain int")
-        return ForecastInputs(spark, tables_dir, path, codes)
-
-    def stored_slots(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-        """Stored slots of the days in the range, with weekday and weather codes."""
-        return with_weather(store.read_slots(self.spark, self.store_path, first_day, last_day).select(*SLOT_KEY), self.codes)
+        return ForecastInputs(spark, tables_dir, density, codes)
 
     def calendar_slots(self, first_day: str, last_day: str) -> DataFrame:
         """Service-hour slots of every calendar day in the range, with weekday and weather codes."""
         return with_weather(slot_spine(days_between(self.spark, first_day, last_day)), self.codes)
 
     def density_of(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-        """Stored density of the days in the range; only their partitions are read."""
-        density = store.read_density(self.spark, self.store_path, first_day, last_day)
+        """Density of the days in the range."""
+        density = restrict_days(self.density, first_day, last_day)
         # There are at most as many cells as the grid has.
         return density if self.cells is None else density.join(F.broadcast(self.cells.select("i", "j")), ["i", "j"], "left_semi")
 
@@ -115,7 +108,7 @@ def days_earlier(period: tuple[str, str], days: int) -> tuple[str, str]:
 
 
 def _fit(inp: ForecastInputs, train: tuple[str, str], levels) -> fc.ContextModel:
-    return fc.fit_context_means(inp.density_of(*train), inp.stored_slots(*train), levels)
+    return fc.fit_context_means(inp.density_of(*train), inp.calendar_slots(*train), levels)
 
 
 def _sparse_prediction(pred: DataFrame) -> DataFrame:
@@ -193,17 +186,17 @@ def rolling_backtest(spark: SparkSession, tables_dir: str, test=BACKTEST_TEST, h
                      store_path: str | None = None) -> DataFrame:
     """Score per test slot of forecasts fitted anew before every test day, for several lengths of history.
 
-    All fits are one aggregation: each stored slot is counted in every fit whose days it belongs to.
+    Density is summed up from day to day once; every fit takes the difference of two totals.
     """
     history = (days_earlier(test, max(history_days))[0], days_earlier(test, 1)[1])
     inp = ForecastInputs.load(spark, tables_dir, history, test, store_path=store_path).at_areas()
     lengths = F.explode(F.array(*map(F.lit, history_days))).alias("history_days")
-    slots = inp.calendar_slots(*test).select("*", lengths, F.col("day").alias("test_day"))
+    past, slots = inp.calendar_slots(*history), inp.calendar_slots(*test).select("*", lengths)
     served = F.explode(day_sequence(F.date_add("day", 1), F.date_add("day", F.col("history_days")))).alias("test_day")
-    train = inp.stored_slots(*history).select("*", lengths).select("*", served)
-    fits = ["history_days", "test_day"]
-    model = fc.fit_context_means(inp.density_of(*history), restrict_days(train, *test, "test_day"), fc.CALENDAR_WEATHER_LEVELS, fits)
-    predicted = fc.predict_context_means(model, slots)
+    train = restrict_days(past.select("*", lengths).select("*", served), *test, "test_day")
+    totals = fc.running_totals(inp.density_of(*history), past, fc.CALENDAR_WEATHER_LEVELS)
+    targets = slots.withColumn("test_day", F.col("day"))
+    predicted = fc.predict_from_totals(totals, train, targets, fc.CALENDAR_WEATHER_LEVELS, ["history_days", "test_day"])
     actual = inp.density_of(*test).select("*", lengths)
     scores = metrics.region_rmse(predicted, actual, slots, areas_per_cell(inp.areas()), ("history_days",)).checkpoint()
     for row in scores.groupBy("history_days").agg(F.avg("rmse").alias("m")).orderBy("history_days").collect():
@@ -351,7 +344,7 @@ def training_table(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
                    store_path: str | None = None) -> DataFrame:
     """Scaled features and labels for every training slot and cell."""
     inp = ForecastInputs.load(spark, tables_dir, train, store_path=store_path)
-    slots = inp.stored_slots(*train)
+    slots = inp.calendar_slots(*train)
     dense = densify(inp.density_of(*train), slots.select(*SLOT_KEY), "cars")
     # One row per training slot, bounded by the training period.
     feats = F.broadcast(slots.select(*SLOT_KEY, "weekday", "is_dry"))

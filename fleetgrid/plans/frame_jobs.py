@@ -12,6 +12,7 @@ from fleetgrid.operators import pings as pg
 from fleetgrid.operators.frames import (
     SLOT_KEY,
     cells,
+    days_between,
     densify,
     file_days,
     pack_frames as pack,
@@ -20,7 +21,7 @@ from fleetgrid.operators.frames import (
 )
 from fleetgrid.operators.synthetic import sample_frames
 from fleetgrid.operators.typical import dense_estimate, fit_typical_frame
-from fleetgrid.plans.density_jobs import density_store
+from fleetgrid.plans.density_jobs import density_of_days
 from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines
 from fleetgrid.sources.workspace import output_dir
@@ -29,26 +30,27 @@ BINS = EqualWidthBins()
 TRAIN = ("2019-04-01", "2019-04-28")
 
 
-def _density_and_slots(spark: SparkSession, tables_dir: str):
+def density_and_slots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Density of every delivered day, and all slots of these days."""
     lines = fleet_lines(spark, tables_dir, with_fleet=False)
     return dens.hourly_density(lines), slot_spine(file_days(lines))
 
 
 def densify_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of every stored slot with its density, 0 where no car was seen."""
-    density, slots = _density_and_slots(spark, tables_dir)
+    density, slots = density_and_slots(spark, tables_dir)
     return densify(density, slots, "cars")
 
 
 def pack_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored frame as one row-major vector of 5742 doubles."""
-    density, slots = _density_and_slots(spark, tables_dir)
+    density, slots = density_and_slots(spark, tables_dir)
     return pack(density, slots, "cars")
 
 
 def summed_area_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inclusive 2-D prefix sum of every stored frame: (day, hour, i, j, cum_cars)."""
-    density, slots = _density_and_slots(spark, tables_dir)
+    density, slots = density_and_slots(spark, tables_dir)
     dense = densify(density, slots, "cars")
     return summed_area(dense, "cars", "cum_cars", SLOT_KEY).select(*SLOT_KEY, "i", "j", "cum_cars")
 
@@ -84,7 +86,7 @@ def cumulative_car_distribution(spark: SparkSession, tables_dir: str, bins: Equa
 
 def cell_activity_profile(spark: SparkSession, tables_dir: str, first_hour: int = 9) -> DataFrame:
     """Per grid cell across all stored slots: mean cars, peak, share of busy slots and peak hour."""
-    density, slots = _density_and_slots(spark, tables_dir)
+    density, slots = density_and_slots(spark, tables_dir)
     n_slots = float(slots.count())
     by_hour = density.groupBy("i", "j", "hour").agg(F.sum("cars").alias("total"), F.max("cars").alias("peak"),
                                                    F.count("*").alias("busy"))
@@ -136,8 +138,7 @@ def scan_density_range(spark: SparkSession, store_path: str, first_day: str | No
 # -- typical frame ------------------------------------------------------------
 
 def _typical(spark: SparkSession, tables_dir: str, steps: int, train, store_path: str | None):
-    path = density_store(spark, tables_dir, *train, store_path)
-    return fit_typical_frame(store.read_density(spark, path, *train), store.read_slots(spark, path, *train).select(*SLOT_KEY), steps)
+    return fit_typical_frame(density_of_days(spark, tables_dir, *train, store_path), slot_spine(days_between(spark, *train)), steps)
 
 
 def forecast_typical_frame(spark: SparkSession, tables_dir: str, steps: int = 10, train=TRAIN,
@@ -158,7 +159,7 @@ def sample_synthetic_frames(spark: SparkSession, tables_dir: str, out_path: str
                             n_samples: int = 16, seed: int = 0) -> DataFrame:
     """Draw synthetic frames cell by cell from hashed past slots and store them as a table."""
     out_path = out_path or output_dir(spark, "synthetic_frames")
-    density, slots = _density_and_slots(spark, tables_dir)
+    density, slots = density_and_slots(spark, tables_dir)
     samples = sample_frames(density, slots, n_samples, seed)
     samples.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -31,6 +31,7 @@ from fleetgrid.operators.frames import SLOT_KEY, densify, frame_entries
 from fleetgrid.operators.regions import area_cells
 from fleetgrid.operators.synthetic import hashed_uniform, sample_frames
 from fleetgrid.plans.forecast_jobs import BACKTEST_TEST, BACKTEST_TRAIN, ForecastInputs, region_backtest
+from fleetgrid.plans.frame_jobs import density_and_slots
 from fleetgrid.sources.workspace import ensure_checkpoint_dir
 
 FEATURES = ["hour", "weekday", "is_dry", "i", "j", "cell_mean"]
@@ -50,7 +51,7 @@ def _training_rows(inp: ForecastInputs, first_day: str, last_day: str) -> DataFr
     Their number is bounded by contexts x cells, however many days there are.
     """
     context = ["weekday", "hour", "is_dry"]
-    slots = inp.stored_slots(first_day, last_day).withColumn("is_dry", F.coalesce("is_dry", F.lit(UNKNOWN_WEATHER)))
+    slots = inp.calendar_slots(first_day, last_day).withColumn("is_dry", F.coalesce("is_dry", F.lit(UNKNOWN_WEATHER)))
     counted = inp.density_of(first_day, last_day).join(slots.select(*SLOT_KEY, "weekday", "is_dry"), SLOT_KEY)
     sums = counted.groupBy(*context, "i", "j").agg(F.sum("cars").alias("cars"))
     every = slots.groupBy(*context).agg(F.count("*").alias("n_slots")).withColumn("pos", F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_GRID.n_cells - 1))))
@@ -107,17 +108,16 @@ def forecast_learned(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
 
 # -- realism classifier ---------------------------------------------------------
 
-def _real_frames(inp: ForecastInputs) -> DataFrame:
-    slots = inp.stored_slots().select(*SLOT_KEY)
-    ent = frame_entries(inp.density_of(), slots, "cars")
+def _real_frames(density: DataFrame, slots: DataFrame) -> DataFrame:
+    ent = frame_entries(density, slots, "cars")
     return ent.select(
         F.lit(1).alias("is_real"), *SLOT_KEY, F.lit(None).cast("int").alias("sample"),
         F.transform("entries", lambda e: e["v"].cast("double")).alias("values"),
     )
 
 
-def _synthetic_frames(inp: ForecastInputs, n_samples: int, seed: int) -> DataFrame:
-    samples = sample_frames(inp.density_of(), inp.stored_slots().select(*SLOT_KEY), n_samples, seed)
+def _synthetic_frames(density: DataFrame, slots: DataFrame, n_samples: int, seed: int) -> DataFrame:
+    samples = sample_frames(density, slots, n_samples, seed)
     entry = F.struct(DEFAULT_GRID.position("i", "j").alias("pos"), F.col("cars").cast("double").alias("v"))
     # One group per sample holds exactly one entry per grid cell.
     packed = samples.groupBy("sample").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
@@ -171,9 +171,9 @@ def frame_realism_scores(
     perceptron) is fitted on the 'train' split only.  ``logit`` is the
     log-odds of being real, from the output layer.
     """
-    inp = ForecastInputs.load(spark, tables_dir, with_weather_log=False)
-    n_real = inp.stored_slots().count()
-    frames = _real_frames(inp).unionByName(_synthetic_frames(inp, n_real, seed))
+    ensure_checkpoint_dir(spark)
+    density, slots = (frame.checkpoint() for frame in density_and_slots(spark, tables_dir))
+    frames = _real_frames(density, slots).unionByName(_synthetic_frames(density, slots, slots.count(), seed))
     key = F.concat_ws(":", F.lit(str(seed)), F.col("is_real").cast("string"),
                       F.coalesce(F.col("day").cast("string"), F.lit("")),
                       F.coalesce(F.col("hour").cast("string"), F.lit("")),

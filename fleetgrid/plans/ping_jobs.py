@@ -63,9 +63,12 @@ def scan_day_shards(
     last_day: str | None = None,
     shards: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Lines of both fleets for file days in [first_day, last_day] and chosen shards, copies kept."""
-    lines = fleet_lines(spark, tables_dir).select(
-        "fleet", file_day_of("source_file").alias("file_day"), shard_of("source_file").alias("shard"),
+    """Lines of both fleets for file days in [first_day, last_day] and chosen shards, copies kept.
+
+    If the tables are partitioned by file day, only the files of these days are read.
+    """
+    lines = fleet_lines(spark, tables_dir, with_day=True).select(
+        "fleet", "file_day", shard_of("source_file").alias("shard"),
         "source_file", "line_no", "car_id", "date_time", "lat", "lon",
     )
     lines = restrict_days(lines, first_day, last_day, "file_day")
