@@ -41,9 +41,9 @@ def days_between(spark, first_day: str, last_day: str) -> DataFrame:
     )
 
 
-def slot_spine(days: DataFrame, hours: tuple[int, int] = SERVICE_HOURS) -> DataFrame:
-    """Every (day, hour) of the given days and hours."""
-    return days.select("day", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[1]))).alias("hour"))
+def slot_spine(days: DataFrame, hours: tuple[int, int] = SERVICE_HOURS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every (day, hour) of the given days and hours, with the columns ``keep`` of each day."""
+    return days.select(*keep, "day", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[1]))).alias("hour"))
 
 
 def restrict_days(df: DataFrame, first_day: str | None, last_day: str | None, col: str = "day") -> DataFrame:

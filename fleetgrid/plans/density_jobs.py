@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.times import file_day_of
 from fleetgrid.operators import density as dens
 from fleetgrid.operators.frames import days_between, file_days, restrict_days, slot_spine
+from fleetgrid.operators.pings import with_folded_cell
 from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines, read_table
 from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
@@ -101,6 +103,44 @@ def refresh_late_days(
     lines = fleet_lines(spark, tables_dir, with_fleet=False, with_day=True).where(F.col("file_day").isin(days))
     density = dens.hourly_density(lines.drop("file_day"))
     store.write_density_store(density, slot_spine(affected), store_path)
-    stored = spark.read.schema(store.DENSITY_SCHEMA).parquet(f"{store_path}/density")
-    live = store.read_slots(spark, store_path).where(F.col("n_rows") > 0).join(affected, "day", "left_semi")
-    return stored.join(live.select("day", "hour"), ["day", "hour"], "left_semi").select("day", "hour", "i", "j", "cars")
+    return store.read_density(spark, store_path).where(F.col("day").isin(days))
+
+
+def density_store_versions(spark: SparkSession, tables_dir: str, store_path: str | None = None, since: str | None = None) -> DataFrame:
+    """Publish a version of the density store for every date on which files arrived, and report what it changed.
+
+    A version holds the density of all files that had arrived by its date, which is its label; a file arrives when it is first
+    received.  One row per version and day of which a file arrived: (version_date, day, new_files, cells_changed, cars_before,
+    cars_after).  With ``since``, earlier versions stand, and only days that later files belong to are read.
+
+    A car's visit to a cell belongs to all versions from the first that has a line of it, so one count of first
+    arrivals gives every version.
+    """
+    store_path = store_path or output_dir(spark, "density_store")
+    ensure_checkpoint_dir(spark)
+    arrivals = read_table(spark, tables_dir, "shard_files").groupBy("file_name").agg(F.to_date(F.min("received_at")).alias("arrived"))
+    files = arrivals.select(F.col("file_name").alias("source_file"), "arrived", file_day_of("file_name").alias("day")).where("day IS NOT NULL")
+    changes = files.groupBy(F.col("arrived").alias("version_date"), "day").agg(F.count("*").alias("new_files"))
+    changes = restrict_days(changes, since, None, "version_date").checkpoint()
+    days = [row.day for row in changes.select("day").distinct().collect()]
+
+    lines = fleet_lines(spark, tables_dir, with_fleet=False, with_day=True).where(F.col("file_day").isin(days))
+    known = dens.service_pings(lines.join(files.select("source_file", "arrived"), "source_file"))
+    visits = known.groupBy("day", "hour", "car_id", "qi", "qj").agg(F.min("arrived").alias("arrived"))
+    added = with_folded_cell(visits).groupBy(*dens.DENSITY_KEY, "arrived").agg(F.count("*").alias("cars")).checkpoint()
+
+    # One row per version and day: each cell's counts are repeated for the few versions that touch its day.
+    by_version = added.join(F.broadcast(changes.select("version_date", "day")), "day").where(F.col("arrived") <= F.col("version_date"))
+    label = F.col("version_date").cast("string").alias("label")
+    density = by_version.groupBy(label, *dens.DENSITY_KEY).agg(F.sum("cars").alias("cars"))
+    slots = slot_spine(changes.select("day", label), keep=("label",))
+    store.write_versions(density, slots, store_path)
+
+    is_new = F.col("arrived") == F.col("version_date")
+    sums = by_version.groupBy("version_date", "day").agg(
+        F.count_if(is_new).alias("cells_changed"), F.sum("cars").alias("cars_after"), F.sum(F.when(is_new, F.col("cars")).otherwise(0)).alias("gained")
+    )
+    cells, after, gained = (F.coalesce(name, F.lit(0)).cast("bigint") for name in ("cells_changed", "cars_after", "gained"))
+    return changes.join(sums, ["version_date", "day"], "left").select(
+        "version_date", "day", "new_files", cells.alias("cells_changed"), (after - gained).alias("cars_before"), after.alias("cars_after")
+    )

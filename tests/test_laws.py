@@ -235,8 +235,8 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
         assert got[g] == list(np.quantile(x, [0.25, 0.5, 0.75]))
 
 
-def test_stream_repairs_a_day_lost_while_it_was_replaced(spark, odd):
-    """A run that stopped between deleting a day's folder and writing it again leaves no commit for its batch."""
+def test_stream_goes_on_after_a_stop_before_its_last_version(spark, odd):
+    """A run that stopped after writing a batch's days, but before publishing them, leaves no commit for the batch."""
     landing = {}
     for fleet in ("rcar", "ecar"):
         landing[fleet] = output_dir(spark, f"landing_{fleet}")
@@ -245,11 +245,11 @@ def test_stream_repairs_a_day_lost_while_it_was_replaced(spark, odd):
     density_stream.stream_hourly_density(spark, landing, out, max_files_per_trigger=2)
     local = [x.removeprefix("file:") for x in (out, stopped)]
     last = max(int(x) for x in os.listdir(f"{local[0]}/checkpoint/commits") if x.isdigit())
-    days = spark.read.parquet(f"{out}/visits").where(F.col("batch") == last).select("day").distinct().collect()
-    lost = {str(last), f".{last}.crc", f"day={days[0]['day']}"}
+    version = f"{store.versions(spark, f'{out}/store')[-1]:08d}.json"
+    lost = {str(last), f".{last}.crc", version, f".{version}.crc"}
 
     def left_out(folder, names):
-        return lost & set(names) if folder.endswith(("/commits", "/store/density")) else []
+        return lost & set(names) if folder.endswith(("/commits", "/store/versions")) else []
 
     shutil.copytree(local[0], local[1], ignore=left_out)
     resumed = density_stream.stream_hourly_density(spark, landing, stopped, max_files_per_trigger=2)
