@@ -19,12 +19,13 @@ from fleetgrid.operators.frames import (
     slot_spine,
     summed_area,
 )
+from fleetgrid.operators.principal_frames import fit_principal_frames, pack_sparse, sample_like
 from fleetgrid.operators.synthetic import sample_frames
 from fleetgrid.operators.typical import dense_estimate, fit_typical_frame
 from fleetgrid.plans.density_jobs import density_of_days
 from fleetgrid.sources import store
 from fleetgrid.sources.tables import fleet_lines
-from fleetgrid.sources.workspace import output_dir
+from fleetgrid.sources.workspace import ensure_checkpoint_dir, output_dir
 
 BINS = EqualWidthBins()
 TRAIN = ("2019-04-01", "2019-04-28")
@@ -163,3 +164,14 @@ def sample_synthetic_frames(spark: SparkSession, tables_dir: str, out_path: str
     samples = sample_frames(density, slots, n_samples, seed)
     samples.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def sample_correlated_frames(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                             n_samples: int = 1000, seed: int = 0) -> DataFrame:
+    """Draw synthetic frames whose cells rise and fall together as in history, and store their non-empty cells."""
+    out_path = out_path or output_dir(spark, "correlated_frames")
+    ensure_checkpoint_dir(spark)
+    frames = pack_sparse(*density_and_slots(spark, tables_dir)).checkpoint()
+    samples = sample_like(frames, fit_principal_frames(frames, seed=seed), n_samples, seed)
+    samples.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(samples.schema).parquet(out_path)
