@@ -8,7 +8,6 @@ language from the rest.  For a batch of texts all values come from one matrix pr
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.storage import stored
 
 GRAMS, BITS = (2, 3, 4), 15
-LETTER = re.compile(r"[^\W\d_]")
 JUDGED = 64
 
 
@@ -103,7 +101,7 @@ def fits(model: KernelRidge, text: str, n_grams: int, best: float) -> bool:
     if best >= model.least:
         return True
     if n_grams < JUDGED:
-        return 4 * len(LETTER.findall(text)) >= len("".join(text.split()))
+        return 4 * sum(map(str.isalpha, text)) >= len("".join(text.split()))
     size = -(-len(text) // 8)
     parts = np.array([presence(text[at : at + size]) for at in range(0, len(text), size)])
     return bool((model.values(parts[parts.sum(axis=1) >= JUDGED]) >= model.least).any())
@@ -141,7 +139,7 @@ def labelled_sample(documents: DataFrame, most: int) -> tuple[np.ndarray, list[s
 def predict(model: KernelRidge, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; ``und`` and 0 for a text without letters or below the model's least value."""
     names, scores = ["und"] * len(texts), np.zeros(len(texts))
-    lettered = [i for i, x in enumerate(texts) if model.languages and x and LETTER.search(x)]
+    lettered = [i for i, x in enumerate(texts) if model.languages and x and any(map(str.isalpha, x))]
     for at in range(0, len(lettered), 64):
         some = lettered[at : at + 64]
         rows = np.array([presence(texts[i]) for i in some])
@@ -187,7 +185,7 @@ def in_learned_language(documents: DataFrame, labelled: DataFrame, most_labelled
             if model.languages:
                 known = [x != "und" for x in predict(model, texts)[0]]
             else:
-                known = [bool(x and LETTER.search(x)) for x in texts]
+                known = [bool(x and any(map(str.isalpha, x))) for x in texts]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

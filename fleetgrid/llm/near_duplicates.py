@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.components import connected_components
 from fleetgrid.llm.storage import stored
+from fleetgrid.llm.word_tables import hold
 
 ROWS, BANDS = 5, 32
 SAMPLES, SKETCHED, SKETCH_BITS = ROWS * BANDS, 1024, 1024
+# Ids of 8 bytes that may be sent to every executor at once.
+MOST_SENT = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(7).integers(0, 2**32, (2, SAMPLES, 1), np.uint32) | np.uint32(1)
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
@@ -114,6 +117,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     names = ["doc_id", "n_shingles", "set_key", "bands", *SKETCH]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold(HASHES)
         for batch in batches:
             sizes, keys, least = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint32)
             sketches = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
@@ -133,6 +137,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold(HASHES)
         last, of_last = None, None
         for batch in batches:
             alike = []
@@ -157,6 +162,11 @@ def alike_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
     return pairs.where(close_sketches("of_a", "of_b", percent)).select("a", "b").distinct()
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Ids to send to every executor if there are at most ``MOST_SENT``, so that the texts they pick out aren't shuffled."""
+    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+
+
 def _open_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Bucket rows (band, node, component) of buckets that still hold several components."""
     joined = rows.select("band", "node").join(groups, "node", "left")
@@ -188,9 +198,10 @@ def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: in
     buckets = sketches.select(F.explode("bands").alias("band"), "node")
     shared = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     rows = stored(buckets.join(shared.select("band"), "band", "left_semi").withColumn("component", F.col("node")), "open-buckets")
-    nodes = rows.select("node").distinct()
-    sketches = stored(sketches.drop("bands").join(nodes, "node", "left_semi"), "candidate-sketches")
-    texts = stored(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    nodes = stored(rows.select("node").distinct(), "open-nodes")
+    listed = sent_if_few(nodes)
+    sketches = stored(sketches.drop("bands").join(listed, "node", "left_semi"), "candidate-sketches")
+    texts = stored(texts.join(listed.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     tried = groups.toDF("a", "b")
 
@@ -263,7 +274,7 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
 def _one_of_each_id(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``one_of_each`` for documents in which a doc_id stands for one text."""
     groups = stored(near_duplicates(documents, words, percent), "duplicate-groups")
-    left = documents.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    left = documents.join(sent_if_few(groups.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if not repeated.isEmpty():
         once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])

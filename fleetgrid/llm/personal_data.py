@@ -108,7 +108,7 @@ def find_spans(text: str) -> list[Span]:
         elif at == 0 or text[at - 1] not in DIGITS:
             if at >= free["ip"] and (m := IP.match(text, at)):
                 free["ip"] = m.end()
-                if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+                if all(len(x) <= 3 and int(x or "0") <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
                     found.append(("ip", at, m.end()))
             if at >= free["card"] and (m := CARD.match(text, at)):
                 free["card"] = m.end()
@@ -156,8 +156,9 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     if "n_chars" not in documents.columns:
         return documents.mapInArrow(mask, documents.schema)
-    before = documents.withColumn("_length", F.length("text"))
-    schema = T.StructType([*documents.schema, T.StructField("_length", T.IntegerType())])
+    old = "_".join(["length", *documents.columns])
+    before = documents.withColumn(old, F.length("text"))
+    schema = T.StructType([*documents.schema, T.StructField(old, T.IntegerType())])
     counted = F.length("text").cast(documents.schema["n_chars"].dataType)
-    length = F.when(F.length("text") != F.col("_length"), counted).otherwise(F.col("n_chars"))
-    return before.mapInArrow(mask, schema).withColumn("n_chars", length).drop("_length")
+    length = F.when(F.length("text") != F.col(old), counted).otherwise(F.col("n_chars"))
+    return before.mapInArrow(mask, schema).withColumn("n_chars", length).drop(old)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetgrid.llm.tokenizing import CHUNKS, SpacedTokenizer, WordIds, has_wide_space
+from fleetgrid.llm.word_tables import hold
 
 
 class Spans:
@@ -71,16 +72,17 @@ def count_section_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = spans_of(tokenizer_path).of
+        spans = spans_of(tokenizer_path)
+        hold(spans.chunks)
         for batch in batches:
             totals, lines, shared = [], [], []
             for text in batch.column(1).to_pylist():
-                spans = find(text or "")
+                found = spans.of(text or "")
                 lengths = np.array([len(x) + 1 for x in (text or "").split("\n")], np.int64)
                 starts = np.cumsum(lengths) - lengths
-                totals.append(len(spans))
-                lines.append(share_out(spans, starts))
-                borders = np.searchsorted(starts, spans, "right")
+                totals.append(len(found))
+                lines.append(share_out(found, starts))
+                borders = np.searchsorted(starts, found, "right")
                 shared.append(int((borders[:, 0] != borders[:, 1]).sum()))
             columns = [batch.column(0), pa.array(totals, pa.int64()), pa.array(lines, pa.list_(pa.int64())), pa.array(shared, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "line_tokens", "n_shared"])

@@ -14,6 +14,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from fleetgrid.llm.word_tables import hold
+
 # White space beyond ASCII; it joins runs of ASCII white space, so such texts are encoded in one piece.
 WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # What makes a text more than words between single spaces and line breaks.
@@ -50,6 +52,19 @@ def merged(tokenizer: Tokenizer, letters: Letters, word: str, lead: str = "") ->
     return np.array([t.id for t in tokenizer.model.tokenize(lead + "".join(map(letters.__getitem__, word)))], "<u4").tobytes()
 
 
+def plain_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    """Ids as the tokenizer gives them by itself: a special token written out in the text is one id."""
+    tokenizer.encode_special_tokens = False
+    try:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    finally:
+        tokenizer.encode_special_tokens = True
+
+
+def special_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 class WordIds(dict):
     """Word -> its ids as little-endian unsigned 32-bit integers; emptied when it holds ``limit`` words.
 
@@ -75,7 +90,9 @@ class SpacelessTokenizer:
 
     def __init__(self, path: str, max_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
+        # Words are ordinary text, also those that are a special token only in lower case.
         self.tokenizer.encode_special_tokens = True
+        self.special = special_tokens(self.tokenizer)
         self.letters = Letters(self.tokenizer)
         self.words = WordIds(self._word, max_words, self._parts)
 
@@ -92,6 +109,8 @@ class SpacelessTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.special):
+            return plain_ids(self.tokenizer, text)
         return b"".join(map(self.words.__getitem__, text.encode().lower().split()))
 
 
@@ -100,7 +119,9 @@ class SpacedTokenizer:
 
     def __init__(self, path: str, max_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
+        # Words are ordinary text, also those that are a special token only in lower case.
         self.tokenizer.encode_special_tokens = True
+        self.special = special_tokens(self.tokenizer)
         self.letters = Letters(self.tokenizer)
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
         self.words = WordIds(self._after_space, max_words, self._parts)
@@ -126,6 +147,8 @@ class SpacedTokenizer:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if any(token in text for token in self.special):
+            return plain_ids(self.tokenizer, text)
         if has_wide_space(text):
             return self._ids(text)
         if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in SPACE_RUNS):
@@ -135,12 +158,19 @@ class SpacedTokenizer:
 
 
 @lru_cache(maxsize=4)
+def _encoder(kind: type, path: str) -> SpacelessTokenizer | SpacedTokenizer:
+    return kind(path)
+
+
 def spaceless(path: str) -> SpacelessTokenizer:
     """One encoder a worker and file, so that tasks share the words met."""
-    return SpacelessTokenizer(path)
+    encoder = _encoder(SpacelessTokenizer, path)
+    hold(encoder.words)
+    return encoder
 
 
-@lru_cache(maxsize=4)
 def spaced(path: str) -> SpacedTokenizer:
     """One encoder a worker and file, so that tasks share the words met."""
-    return SpacedTokenizer(path)
+    encoder = _encoder(SpacedTokenizer, path)
+    hold(encoder.words, encoder.chunks)
+    return encoder

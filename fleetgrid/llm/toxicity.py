@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.storage import stored
+from fleetgrid.llm.word_tables import hold
 
 BUCKETS = 1 << 20
 MARKS = ".,;:!?\"'()[]*#$%&|<>"
@@ -127,6 +128,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> tuple
     chosen = stored(of[0].union(of[1]), "toxicity-sample")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold(TERMS)
         for batch in batches:
             found = [terms_of(x) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "terms"])
@@ -149,6 +151,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, most_labelled: int =
     model = train(*labelled_sample(documents, labels, most_labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold(TERMS)
         for batch in batches:
             scores = model.scores([terms_of(x) for x in batch.column(1).to_pylist()])
             columns = [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
