@@ -92,7 +92,7 @@ def pack_documents(
     tokenizer_path: str,
     window: int = 4096,
     end_id: int = 2,
-    pool_tokens: int = 16_000_000,
+    pool_tokens: int = 4_000_000,
     with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of all documents with their place in training sequences of at most ``window`` tokens.
@@ -133,7 +133,7 @@ def pack_documents(
             payloads.clear()
 
         for batch in batches:
-            for doc_id, text in zip(*(x.to_pylist() for x in batch.columns)):
+            for doc_id, text in ((row[0].as_py(), row[1].as_py()) for row in zip(*batch.columns)):
                 ids = encode(text or "") + end
                 n = len(ids) // 4
                 for start in range(0, n, window):

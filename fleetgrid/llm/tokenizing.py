@@ -88,7 +88,7 @@ class WordIds(dict):
 class SpacelessTokenizer:
     """Encoder for tokenizers that drop white space and lower-case letters."""
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         # Words are ordinary text, also those that are a special token only in lower case.
         self.tokenizer.encode_special_tokens = True

@@ -1,18 +1,26 @@
 """Tables of words that a Python worker has met, of one kind of task at a time.
 
 Workers outlive their tasks, so that later tasks find the words that earlier ones met.  Without more, a worker that
-serves several operators in turn would keep the words of all of them.
+serves several operators in turn would keep the words of all of them, and the memory that their largest task took.
 """
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
+
 _held: tuple[dict, ...] = ()
 
 
 def hold(*tables: dict) -> None:
     """Keep these tables, and empty those that were held for another kind of task."""
     global _held
-    for table in _held:
-        if not any(table is other for other in tables):
-            table.clear()
+    left = [table for table in _held if not any(table is other for other in tables)]
     _held = tables
+    if left:
+        for table in left:
+            table.clear()
+        pa.default_memory_pool().release_unused()
+        # The C library keeps freed memory too; not every one can be asked to give it back.
+        getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
