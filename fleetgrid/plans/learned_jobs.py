@@ -106,6 +106,41 @@ def forecast_learned(spark: SparkSession, tables_dir: str, train=BACKTEST_TRAIN,
     return region_backtest(inp, pred, test).checkpoint()
 
 
+def learned_loss_curve(spark: SparkSession, tables_dir: str, rounds: int = 30, train=BACKTEST_TRAIN, test=BACKTEST_TEST) -> DataFrame:
+    """Training and held-out loss of the learned forecast after every boosting round: (round, train_loss, test_loss, best).
+
+    A loss is the mean squared difference, in hundreds of cars, over all slots and cells, before anything is cut off.  Round 0 forecasts the
+    mean of the training labels; ``best`` marks the round with the least held-out loss.
+
+    All slots of a context are forecast alike, so their loss follows from the context's mean and the sum of all squares.
+    """
+    inp = ForecastInputs.load(spark, tables_dir, train, test)
+    model, cell_means = fit_learned(inp, train, max_iter=rounds)
+    assembler, boosted = model.stages
+    losses, first = [], None
+    for period in (train, test):
+        rows = _with_features(_training_rows(inp, *period), cell_means)
+        scored = assembler.transform(rows).select("cars", "n_slots", "features")
+        for k, tree in enumerate(boosted.trees):
+            scored = tree.setFeaturesCol("features").setPredictionCol(f"tree_{k}").transform(scored)
+        sums = [F.sum(F.col("n_slots")).alias("n"), F.sum(F.col("n_slots") * F.col("cars")).alias("cars")]
+        forecast = F.lit(0.0)
+        for k, weight in enumerate(boosted.treeWeights):
+            forecast = forecast + F.lit(weight) * F.col(f"tree_{k}")
+            scored = scored.withColumn(f"round_{k + 1}", forecast)
+            forecast = F.col(f"round_{k + 1}")
+            sums.append(F.sum(F.col("n_slots") * forecast * (forecast - 2 * F.col("cars"))).alias(f"loss_{k + 1}"))
+        total = scored.agg(*sums).first()
+        squares = inp.density_of(*period).agg(F.sum(F.col("cars") * F.col("cars"))).first()[0] or 0
+        mean = total.cars / total.n
+        first = mean if first is None else first
+        changes = [first * (first - 2 * mean) * total.n, *(total[f"loss_{k}"] for k in range(1, len(boosted.trees) + 1))]
+        losses.append([(squares + change) / total.n / 100**2 for change in changes])
+    best = min(range(len(losses[1])), key=losses[1].__getitem__)
+    curve = [(k, *both, int(k == best)) for k, both in enumerate(zip(*losses))]
+    return spark.createDataFrame(curve, "round int, train_loss double, test_loss double, best int")
+
+
 # -- realism classifier ---------------------------------------------------------
 
 def _real_frames(density: DataFrame, slots: DataFrame) -> DataFrame:
