@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import DEFAULT_GRID
 from fleetgrid.operators import metrics
-from fleetgrid.operators.frames import SLOT_KEY, densify, frame_entries
+from fleetgrid.operators.frames import SLOT_KEY, frame_entries
 from fleetgrid.operators.regions import area_cells
 from fleetgrid.operators.synthetic import hashed_uniform, sample_frames
 from fleetgrid.plans.forecast_jobs import BACKTEST_TEST, BACKTEST_TRAIN, ForecastInputs, region_backtest
