@@ -200,7 +200,7 @@ def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: in
     rows = stored(buckets.join(shared.select("band"), "band", "left_semi").withColumn("component", F.col("node")), "open-buckets")
     nodes = stored(rows.select("node").distinct(), "open-nodes")
     listed = sent_if_few(nodes)
-    sketches = stored(sketches.drop("bands").join(listed, "node", "left_semi"), "candidate-sketches")
+    sketches = stored(sketches.join(listed, "node", "left_semi"), "candidate-sketches")
     texts = stored(texts.join(listed.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     tried = groups.toDF("a", "b")
@@ -216,10 +216,12 @@ def linked_groups(sketches: DataFrame, texts: DataFrame, words: int, percent: in
         tried, groups = tried.union(pairs), joined_up(pairs)
         rows = _open_rows(rows, groups)
 
+    # Alike texts share many bands, and each pair is made in the first of them alone: a band that two components share is open.
     sketched = rows.join(sketches, "node")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & close_sketches("x", "y", percent)
-    across = sketched.alias("x").join(sketched.alias("y"), apart)
-    across = across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    first_shared = F.get(F.array_intersect("x.bands", "y.bands"), 0) == F.col("x.band")
+    across = sketched.alias("x").join(sketched.alias("y"), apart & first_shared)
+    across = across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
     return joined_up(stored(across.join(tried, ["a", "b"], "left_anti"), "rest-pairs"))
 
 
