@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from fleetgrid.llm.word_tables import hold, in_slices
+
 Q = 10
 # Bytes of the shortest item that is searched: two words of Latin letters, or four Chinese characters.
 SHORTEST = 12
@@ -197,8 +199,9 @@ def without_passages(
 
     def clean(block: list[tuple[object, str]], before: DataFrame) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hold()
             passages = Passages([x for _, x in block], edit_percent, min_chars)
-            for batch in batches:
+            for batch in in_slices(batches):
                 texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
                 leaks = {x[0] for x in in_portions(passages, texts)}
                 yield batch.filter(pa.array([i not in leaks for i in range(len(texts))], pa.bool_()))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.storage import stored
+from fleetgrid.llm.word_tables import hold, in_slices
 
 GRAMS, BITS = (2, 3, 4), 15
 JUDGED = 64
@@ -180,7 +181,8 @@ def in_learned_language(documents: DataFrame, labelled: DataFrame, most_labelled
     model.least = least_value(*sample)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        hold()
+        for batch in in_slices(batches):
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             if model.languages:
                 known = [x != "und" for x in predict(model, texts)[0]]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.components import connected_components
 from fleetgrid.llm.storage import stored
-from fleetgrid.llm.word_tables import hold
+from fleetgrid.llm.word_tables import hold, in_slices
 
 ROWS, BANDS = 5, 32
 SAMPLES, SKETCHED, SKETCH_BITS = ROWS * BANDS, 1024, 1024
@@ -118,7 +118,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hold(HASHES)
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, keys, least = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint32)
             sketches = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
             for i, text in enumerate(batch.column(1).to_pylist()):
@@ -139,7 +139,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hold(HASHES)
         last, of_last = None, None
-        for batch in batches:
+        for batch in in_slices(batches):
             alike = []
             for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 if other != last:

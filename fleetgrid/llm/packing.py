@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from fleetgrid.llm.tokenizing import spaceless
+from fleetgrid.llm.word_tables import in_slices
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -119,11 +120,11 @@ def pack_documents(
             start, length, crc, total = np.array(pieces, np.int64).T
             sequence, offset, used = best_fit_decreasing(length, window)
             columns = [docs, start, length, crc, total, sequence + base, offset]
-            for at in range(0, len(pieces), 10_000):
-                arrays = [pa.array(x[at : at + 10_000], pa.int64()) for x in columns]
+            for at in range(0, len(pieces), 1_000):
+                arrays = [pa.array(x[at : at + 1_000], pa.int64()) for x in columns]
                 if with_ids:
-                    part = payloads[at : at + 10_000]
-                    bounds = np.concatenate([[0], np.cumsum(length[at : at + 10_000])]).astype(np.int32)
+                    part = payloads[at : at + 1_000]
+                    bounds = np.concatenate([[0], np.cumsum(length[at : at + 1_000])]).astype(np.int32)
                     ids = pa.array(np.frombuffer(b"".join(part), "<i4"))
                     arrays.append(pa.ListArray.from_arrays(pa.array(bounds), ids))
                 yield pa.RecordBatch.from_arrays(arrays, names)
@@ -132,7 +133,7 @@ def pack_documents(
             pieces.clear()
             payloads.clear()
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text in ((row[0].as_py(), row[1].as_py()) for row in zip(*batch.columns)):
                 ids = encode(text or "") + end
                 n = len(ids) // 4

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetgrid.llm.word_tables import hold, in_slices
+
 KINDS = ("email", "ip", "card", "phone", "account", "login")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DIGITS = frozenset("0123456789")
@@ -149,7 +151,8 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with personal data in ``text`` masked; ``n_chars``, if there, is counted anew where the text changed."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        hold()
+        for batch in in_slices(batches):
             at = batch.schema.get_field_index("text")
             texts = pa.array([x and masked(x) for x in batch.column(at).to_pylist()], batch.schema.field(at).type)
             yield batch.set_column(at, "text", texts)
