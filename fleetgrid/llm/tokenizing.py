@@ -21,8 +21,10 @@ WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u20
 # What makes a text more than words between single spaces and line breaks.
 SPACE_RUNS = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\x0b", "\x0c")
 CHUNKS = re.compile(r" ?[^ \t\n\r\x0b\f]+|[ \t\n\r\x0b\f]+(?![^ \t\n\r\x0b\f])|[ \t\n\r\x0b\f]+")
-PUNCTUATION = ".,;:!?"
-MARKS = frozenset(PUNCTUATION.encode())
+# Words of other texts with the space before them, and line breaks.  Letters end where white space, a digit or a sign follows,
+# as they do for the tokenizer; an apostrophe may belong to a contraction, so such words stay whole.
+WORDS = re.compile(r"\n| ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[ \n!-&(-@\[-`{-~]|\Z)|[^ \n]+)")
+MARKS = frozenset(b".,;:!?")
 
 
 def has_wide_space(text: str) -> bool:
@@ -49,7 +51,8 @@ class Letters(dict):
 
 def merged(tokenizer: Tokenizer, letters: Letters, word: str, lead: str = "") -> bytes:
     """Ids of one word of Latin letters, by the vocabulary's merges alone."""
-    return np.array([t.id for t in tokenizer.model.tokenize(lead + "".join(map(letters.__getitem__, word)))], "<u4").tobytes()
+    text = word if word.isascii() else "".join(map(letters.__getitem__, word))
+    return b"".join([t.id.to_bytes(4, "little") for t in tokenizer.model.tokenize(lead + text)])
 
 
 def plain_ids(tokenizer: Tokenizer, text: str) -> bytes:
@@ -124,24 +127,17 @@ class SpacedTokenizer:
         self.special = special_tokens(self.tokenizer)
         self.letters = Letters(self.tokenizer)
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
-        self.words = WordIds(self._after_space, max_words, self._parts)
-        self.chunks = WordIds(self._at_start, max_words // 4)
+        self.words = WordIds(self._chunk, max_words)
+        self.chunks = WordIds(self._chunk, max_words // 4)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _parts(self, word: str) -> bytes | None:
-        """Ids of a line break and the word after it, or of a word with a mark after it."""
-        if word[0] == "\n":
-            return self.chunks["\n"] + self.chunks[word[1:]]
-        if word[-1] in PUNCTUATION and latin(word[:-1]):
-            return self.words[word[:-1]] + self.chunks[word[-1]]
-
-    def _after_space(self, word: str) -> bytes:
-        return merged(self.tokenizer, self.letters, word, self.space) if latin(word) else self._ids(" " + word)
-
-    def _at_start(self, word: str) -> bytes:
-        return merged(self.tokenizer, self.letters, word) if latin(word) else self._ids(word)
+    def _chunk(self, chunk: str) -> bytes:
+        word = chunk.removeprefix(" ")
+        if latin(word):
+            return merged(self.tokenizer, self.letters, word, self.space if len(word) < len(chunk) else "")
+        return self._ids(chunk)
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
@@ -153,8 +149,7 @@ class SpacedTokenizer:
             return self._ids(text)
         if text[0] in " \n" or text[-1] in " \n" or any(x in text for x in SPACE_RUNS):
             return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
-        first, *words = text.replace("\n", " \n").split(" ")
-        return self.chunks[first] + b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
 
 
 @lru_cache(maxsize=4)
