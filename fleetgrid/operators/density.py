cell_flows: deal pings out once, by car and minute

Symptom: cell_flows wrote and read 460 MB of shuffle data for 0.09 GB of pings, and read every line twice.
Evidence: Moves inside a minute and moves between minutes were two branches. Each scanned and parsed all lines and shuffled them for itself, and lines were first compared for copies under a key that no later step could use.
Fix: distinct_pings can now deal pings out by columns that later windows use, and finds copies as neighbours in the sorted partition. cell_flows takes both kinds of moves from that one pass. A car's day still gets at most two pings a minute in one task, so a very active car stays spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1937 -> 931 s, shuffle 5.25 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 10020 -> 4655 s, shuffle 31.98 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 4.70 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 2038 -> 974 s, shuffle 4.89 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.78 GB, longest task 74 -> 35 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -14,7 +14,9 @@ spreads over many reducers; both aggregates combine map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import DEFAULT_GRID, GridSpec
@@ -76,12 +78,24 @@ def hourly_density(
 
 def distinct_pings(
     lines: DataFrame,
-    *columns: str,
+    *columns: Column | str,
     grid: GridSpec = DEFAULT_GRID,
     hours: tuple[int, int] = SERVICE_HOURS,
+    together: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Pings that can count, each delivered line once: (day, hour, qi, qj, source_file, line_no, columns...)."""
-    return service_pings(lines, grid, hours).select("day", "hour", "qi", "qj", *LINE_KEY, *columns).distinct()
+    """Pings that can count, each delivered line once: (day, hour, qi, qj, source_file, line_no, columns...).
+
+    With ``together`` and ``order``, which name all these columns between them, pings equal in the first share a
+    partition and are sorted by the second.  Windows by these columns then need no other shuffle or sort.
+    """
+    pings = service_pings(lines, grid, hours).select("day", "hour", "qi", "qj", *LINE_KEY, *columns)
+    if not together:
+        return pings.distinct()
+    # Copies are neighbours in a sorted partition, so no table of all its pings is kept in memory.
+    copies = Window.partitionBy(*together, *order).orderBy(*order)
+    numbered = pings.repartition(*together).withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").drop("copy")
 
 
 def grid_histogram(

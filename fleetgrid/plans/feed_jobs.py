@@ -65,16 +65,21 @@ def cell_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     A car's pings are put in order within each minute, and then its minutes, of which a day has a fixed number,
     so that a car with very many pings is never sorted in one task.  Lines without a car id name no car.
     """
-    pings = distinct_pings(fleet_lines(spark, tables_dir, with_fleet=False), "car_id", "ts").where("car_id IS NOT NULL")
-    pings = with_folded_cell(pings).withColumn("minute", F.minute("ts"))
-    order, block = ["ts", *LINE_KEY], ["day", "car_id", "hour", "minute"]
-    cell = F.struct("i", "j")
-    within = pings.select("day", "hour", "car_id", F.lag(cell).over(Window.partitionBy(*block).orderBy(*order)).alias("a"), cell.alias("b"))
-    placed = F.struct(*order, "i", "j")
-    minutes = pings.groupBy(*block).agg(F.min(placed).alias("first"), F.max(placed).alias("last"))
-    before = F.lag(F.struct("last.i", "last.j")).over(Window.partitionBy("day", "car_id").orderBy("hour", "minute"))
-    between = minutes.select("day", "hour", "car_id", before.alias("a"), F.struct("first.i", "first.j").alias("b"))
-    moves = within.union(between).where("a IS NOT NULL AND a != b")
-    ends = [F.col(f"{side}.{x}").alias(f"{name}_{x}") for side, name in (("a", "from"), ("b", "to")) for x in ("i", "j")]
-    by_car = moves.select("day", "hour", "car_id", *ends).groupBy("day", "hour", "car_id", "from_i", "from_j", "to_i", "to_j").count()
-    return by_car.groupBy("day", "hour", "from_i", "from_j", "to_i", "to_j").agg(F.sum("count").alias("moves"), F.count("*").alias("cars"))
+    minute, flow = ["day", "car_id", "hour", "minute"], ["from_i", "from_j", "to_i", "to_j"]
+    lines = fleet_lines(spark, tables_dir, with_fleet=False)
+    order = ["ts", *LINE_KEY, "qi", "qj"]
+    pings = distinct_pings(lines, "car_id", "ts", F.minute("ts").alias("minute"), together=minute, order=order).where("car_id IS NOT NULL")
+    in_minute = Window.partitionBy(*minute).orderBy(*order)
+    steps = with_folded_cell(pings).select(
+        *minute, F.lag("i").over(in_minute).alias("from_i"), F.lag("j").over(in_minute).alias("from_j"),
+        F.col("i").alias("to_i"), F.col("j").alias("to_j"), F.lead("i").over(in_minute).isNull().alias("is_last"),
+    )
+    is_first, is_last, moved = F.col("from_i").isNull(), F.col("is_last"), F.expr("from_i != to_i OR from_j != to_j")
+    # A minute's first ping follows the last one of the car's minute before.  Moves inside a minute are known by now
+    # and stay apart by minute, so that only two pings a minute are put in the order of a car's day.
+    inside = F.when(~is_first & ~is_last, F.struct("hour", "minute"))
+    in_day = Window.partitionBy("day", "car_id", inside).orderBy("hour", "minute", ~is_first)
+    before = {f"from_{x}": F.coalesce(f"from_{x}", F.lag(f"to_{x}").over(in_day)) for x in ("i", "j")}
+    moves = steps.where(is_first | is_last | moved).withColumns(before).where(moved)
+    by_car = moves.groupBy("day", "hour", "car_id", *flow).count()
+    return by_car.groupBy("day", "hour", *flow).agg(F.sum("count").alias("moves"), F.count("*").alias("cars"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from made_tables import DAY_FILE, pings_of, write_lines
@@ -69,6 +72,30 @@ def test_flows_between_cells(spark, tmp_path):
     assert {(r.hour, r.from_j, r.to_j): (r.moves, r.cars) for r in flows.collect()} == {(9, 20, 21): (3, 2), (9, 21, 20): (1, 1), (10, 21, 20): (1, 1)}
 
 
+def test_flows_of_cars_with_many_pings_a_minute(spark, tmp_path):
+    draw = random.Random(5)
+    pings = [
+        (draw.choice(["a", "a", "a", "b", "", None]), f"2019-04-03 {draw.choice([9, 10])}:0{draw.randint(0, 2)}:{draw.randint(0, 9)}", *draw.choice([HERE, NEXT, (31.2075, 121.4025)]))
+        for _ in range(400)
+    ]
+    # Both fleets have cars "a" and "b"; some lines come twice.
+    rcar, ecar = pings_of(*pings[:250]), pings_of(*pings[250:], file=DAY_FILE.replace("rcar", "ecar"))
+    flows = feed_jobs.cell_flows(spark, write_lines(spark, str(tmp_path), rcar + rcar[::3], ecar + ecar[:9]))
+    paths, cars = defaultdict(list), defaultdict(list)
+    for file, number, car, time, *at in rcar + ecar:
+        if car is not None:
+            paths[car].append(([int(x) for x in time[11:].split(":")], file, number, (round((at[0] - 31.1025) / 0.005), round((at[1] - 121.3025) / 0.005))))
+    for car, path in paths.items():
+        for (*_, a), (time, *_, b) in pairwise(sorted(path)):
+            if a != b:
+                cars[time[0], *a, *b].append(car)
+    got = {(r.hour, r.from_i, r.from_j, r.to_i, r.to_j): (r.moves, r.cars) for r in flows.collect()}
+    assert got == {flow: (len(who), len(set(who))) for flow, who in cars.items()}
+    # Each fleet's lines are read once, and pings are dealt out once before they are put in order.
+    plan = flows._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert (plan.count("FileScan parquet"), plan.count("Exchange hashpartitioning")) == (2, 4)
+
+
 def test_density_of_dated_boxes(spark, tmp_path):
     at = "2019-04-03 09:00:00"
     folder = write_lines(spark, str(tmp_path), pings_of(("a", at, *HERE), ("b", at, *HERE), ("a", at, *NEXT)))
