@@ -34,12 +34,12 @@ def _as_pings(df: DataFrame) -> DataFrame:
 
 def scan_rcar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rcar fleet's delivered lines with their fixed types, one row per (source_file, line_no)."""
-    return dedup_lines(read_fleet(spark, tables_dir, "rcar"))
+    return dedup_lines(read_fleet(spark, tables_dir, "rcar"), whole=True)
 
 
 def scan_ecar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ecar fleet's delivered lines with their fixed types; system_mode stays text."""
-    return dedup_lines(read_fleet(spark, tables_dir, "ecar"))
+    return dedup_lines(read_fleet(spark, tables_dir, "ecar"), whole=True)
 
 
 def scan_fleet_csv(spark: SparkSession, folders: dict[str, str]) -> DataFrame:

@@ -13,7 +13,7 @@ from made_tables import DAY_FILE, pings_of, write_lines
 from pyspark.sql import types as T
 
 from fleetgrid.operators import forecast, metrics
-from fleetgrid.plans import area_jobs, density_jobs, feed_jobs, forecast_jobs, learned_jobs
+from fleetgrid.plans import area_jobs, density_jobs, feed_jobs, forecast_jobs, learned_jobs, ping_jobs
 from fleetgrid.sources.csv_files import read_csv_by_name
 
 DAY = date(2019, 4, 3)
@@ -145,6 +145,18 @@ def test_rolling_backtest_with_four_weeks_starts_like_the_plain_one(spark, odd):
     assert sorted(got) == sorted(want)
 
 
+def test_whole_lines_come_once(spark, tmp_path):
+    lines = pings_of(("007", " 2019-4-3 9:5:7", *HERE), (None, None, math.nan, None), ("", "NULL", -0.0, 0.0), ("007", " 2019-4-3 9:5:7", *HERE))
+    lines += [(None, 1, "a", None, *HERE), ("other.csv", None, "a", None, *HERE), (None, None, None, None, None, None)]
+    folder = write_lines(spark, str(tmp_path), lines + lines[1:] + lines[-3:], lines[:2] * 2)
+    for scan, want in ((ping_jobs.scan_rcar_lines, lines), (ping_jobs.scan_ecar_lines, lines[:2])):
+        scanned = scan(spark, folder)
+        assert sorted(repr(tuple(r)[:6]) for r in scanned.collect()) == sorted(map(repr, want))
+        # Copies are dropped before and after one shuffle, which carries lines as they are and no state of aggregates.
+        plan = scanned._jdf.queryExecution().executedPlan().initialPlan().toString()
+        assert (plan.count("Exchange "), plan.count("WindowGroupLimit"), plan.count("Aggregate")) == (1, 2, 0)
+
+
 def test_csv_columns_are_bound_by_name(spark, tmp_path):
     schema = T.StructType([T.StructField("car_id", T.StringType()), T.StructField("lat", T.DoubleType())])
     (tmp_path / "a.csv").write_text("car_id,lat\n007,1.5\n")
